@@ -1,0 +1,23 @@
+"""Reports and marts against reference SQL over the shared tables."""
+
+import pytest
+
+from starweave.operators import marts, reports
+from starweave.plans import queries as Q
+from tests.conftest import assert_same, duck
+
+CASES = [
+    (Q.report_sales_by_month_location, reports.SALES_BY_MONTH_LOCATION_SQL),
+    (Q.report_sales_by_month_location_loose, reports.SALES_BY_MONTH_LOCATION_LOOSE_SQL),
+    (Q.report_top_locations_per_month, reports.TOP_LOCATIONS_PER_MONTH_SQL),
+    (Q.report_top_locations_per_month_loose, reports.TOP_LOCATIONS_PER_MONTH_LOOSE_SQL),
+    (Q.report_top_locations, reports.TOP_LOCATIONS_SQL),
+    (Q.mart_sales, marts.MART_SALES_SQL),
+    (Q.mart_products, marts.MART_PRODUCTS_SQL),
+    (Q.mart_customers, marts.MART_CUSTOMERS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, sf001, query, sql):
+    assert_same(query(spark, sf001), duck(sf001), sql)
