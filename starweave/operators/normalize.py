@@ -140,3 +140,62 @@ def entity_key_violations(lines: DataFrame) -> DataFrame:
             .select(F.lit(entity).alias("entity"), "key_value", "n_variants", "n_rows")
         )
     return parts[0].unionByName(parts[1])
+
+
+# Reference SQL (DuckDB) over a view ``order_lines``.
+_LINES_SQL = "WITH lines AS (SELECT DISTINCT ON (row_id) * FROM order_lines)"
+
+EXTRACT_CUSTOMERS_SQL = """
+SELECT customer_id,
+       CASE WHEN customer_name IS NULL THEN NULL
+            WHEN strpos(customer_name, ' ') = 0 THEN customer_name
+            ELSE customer_name[1:strpos(customer_name, ' ') - 1] END AS first_name,
+       CASE WHEN customer_name IS NULL THEN NULL
+            ELSE string_split(customer_name, ' ')[-1] END AS last_name,
+       segment
+FROM order_lines WHERE customer_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC NULLS LAST, row_id DESC) = 1
+"""
+
+EXTRACT_PRODUCTS_SQL = """
+SELECT product_id, product_name, category, sub_category
+FROM order_lines WHERE product_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY order_date DESC NULLS LAST, row_id DESC) = 1
+"""
+
+EXTRACT_ADDRESSES_SQL = """
+WITH a AS (
+  SELECT order_id, coalesce(nullif(postal_code, ''), 'N/A') AS postal_code, city, state, country, market,
+         min(row_id) AS first_row
+  FROM order_lines GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY first_row) AS address_id, order_id, postal_code, city, state, country, market
+FROM a
+"""
+
+BUILD_ORDER_LINES_SQL = _LINES_SQL + """,
+addr AS (""" + EXTRACT_ADDRESSES_SQL + """)
+SELECT l.row_id AS line_id, l.order_id, l.order_date, l.order_priority, l.customer_id, l.ship_date, l.ship_mode,
+       l.product_id, a.address_id, l.quantity, CAST(round(l.shipping_cost, 2) AS DECIMAL(10,2)) AS shipping_cost,
+       l.sales, l.discount, l.profit
+FROM lines l LEFT JOIN addr a
+  ON l.order_id = a.order_id AND coalesce(nullif(l.postal_code, ''), 'N/A') = a.postal_code
+ AND l.city IS NOT DISTINCT FROM a.city AND l.state IS NOT DISTINCT FROM a.state
+ AND l.country IS NOT DISTINCT FROM a.country AND l.market IS NOT DISTINCT FROM a.market
+"""
+
+EXTRACT_SALES_SQL = _LINES_SQL + """
+SELECT row_number() OVER (ORDER BY row_id) AS sales_id, row_id AS line_id, order_id, quantity,
+       CAST(round(shipping_cost, 2) AS DECIMAL(10,2)) AS shipping_cost, sales, discount, profit
+FROM lines
+"""
+
+ENTITY_KEY_VIOLATIONS_SQL = """
+SELECT 'customer' AS entity, customer_id AS key_value,
+       count(DISTINCT (customer_name, segment)) AS n_variants, count(*) AS n_rows
+FROM order_lines GROUP BY customer_id
+HAVING customer_id IS NULL OR count(DISTINCT (customer_name, segment)) > 1
+UNION ALL
+SELECT 'product', product_id, count(DISTINCT (product_name, category, sub_category)), count(*)
+FROM order_lines GROUP BY product_id
+HAVING product_id IS NULL OR count(DISTINCT (product_name, category, sub_category)) > 1
+"""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starweave.functions.columns import clean_postal, round_money, with_audit
+from starweave.functions.keys import prefixed_sequence
 from starweave.schema import GEO_COLUMNS, PRODUCT_COLUMNS
 from starweave.sources.landing import distinct_lines
 
@@ -52,3 +54,141 @@ def line_facts(lines: DataFrame) -> DataFrame:
         "quantity",
         "sales",
     )
+
+
+def _leaf_lookup(edges: DataFrame, path_cols: list[str], leaf_cols: dict[str, str]) -> DataFrame:
+    """Leaf nodes keyed by their label path columns, with the parent's label.
+
+    One row per leaf, so joining lines to it never multiplies a line.
+    """
+    leaves = edges.filter(F.col("level") == 0)
+    parents = edges.select(F.col("node_id").alias("parent_id"), F.col("label").alias("parent_label"))
+    j = leaves.join(parents, "parent_id", "left")
+    return j.select(
+        *[F.element_at("path", i + 1).alias(c) for i, c in enumerate(path_cols)],
+        *[F.col(src).alias(dst) for src, dst in leaf_cols.items()],
+    )
+
+
+def line_keys(lines: DataFrame, geo_edges: DataFrame, product_edges: DataFrame) -> DataFrame:
+    """Per distinct line: its columns plus city node and product leaf ids and labels.
+
+    Lines are joined to the leaf tables on their label paths (exact text).  The
+    leaf tables hold one row per node, so the joins are lookups; adaptive
+    execution broadcasts them when their measured size allows and otherwise
+    splits the partitions of hot paths.
+    """
+    dl = distinct_lines(lines)
+    geo = _leaf_lookup(
+        geo_edges, GEO_COLUMNS,
+        {"node_id": "address_id", "label": "address", "parent_id": "geo_parent_id", "parent_label": "address_parent"},
+    )
+    prod = _leaf_lookup(
+        product_edges, PRODUCT_COLUMNS,
+        {"node_id": "product_node", "label": "product_description", "parent_id": "product_parent_id", "parent_label": "product_parent"},
+    )
+    return dl.join(geo, GEO_COLUMNS, "left").join(prod, PRODUCT_COLUMNS, "left")
+
+
+def _numbered(df: DataFrame, prefix: str, name: str = "mapping_id") -> DataFrame:
+    return prefixed_sequence(df, ["line_id"], name, prefix)
+
+
+def dim_customer(lines: DataFrame, customer_versions: DataFrame) -> DataFrame:
+    """Each line's order with its customer's active version, keyed TCus-n.
+
+    Joining to active versions only keeps one row per line after changes.
+    """
+    dl = distinct_lines(lines.select("row_id", "order_id", "customer_id")).withColumnRenamed("row_id", "line_id")
+    active = customer_versions.filter(F.col("active") == "Y")
+    j = dl.join(active, "customer_id", "inner")
+    return _numbered(j, "TCus").select(
+        "mapping_id", "order_id", "customer_id", "first_name", "last_name", "segment",
+        "active", "last_update_date", "action", "line_id",
+    )
+
+
+def dim_product(keyed: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Each line with its product leaf node, keyed TProd-n."""
+    j = with_audit(keyed.filter(F.col("product_node").isNotNull()), as_of)
+    return _numbered(j.withColumn("line_id", F.col("row_id")), "TProd").select(
+        "mapping_id", "order_id", F.col("product_node").alias("product_id"), F.col("product_description").alias("product"),
+        F.col("product_parent_id").alias("parent_id"), "active", "last_update_date", "action",
+        F.lit(0).alias("level"), "line_id",
+    )
+
+
+def dim_address(keyed: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Each line with its city node and cleaned postal code, keyed TAdd-n."""
+    j = with_audit(keyed.filter(F.col("address_id").isNotNull()), as_of)
+    return _numbered(j.withColumn("line_id", F.col("row_id")), "TAdd").select(
+        "mapping_id", "order_id", clean_postal().alias("postal_code"), "address_id", "address",
+        F.col("geo_parent_id").alias("parent_id"), "active", "last_update_date", "action",
+        F.lit(0).alias("level"), "line_id",
+    )
+
+
+def day_to_month_edges(time_edges: DataFrame) -> DataFrame:
+    """The calendar's day->month edges: one per day (bounded by the calendar)."""
+    return time_edges.filter((F.col("level") == 0) & F.col("parent_id").startswith("M-")).select(
+        "date_stamp", "day_desc", "parent_id", "level"
+    )
+
+
+def dim_date_role(lines: DataFrame, time_edges: DataFrame, date_col: str, prefix: str) -> DataFrame:
+    """One calendar role (order date or ship date) per line, keyed prefix-n.
+
+    The calendar edge table is bounded by the date range, so it is broadcast.
+    """
+    dl = distinct_lines(lines.select("row_id", "order_id", date_col)).filter(F.col(date_col).isNotNull())
+    cal = F.broadcast(day_to_month_edges(time_edges).withColumnRenamed("date_stamp", date_col))
+    j = dl.join(cal, date_col, "inner").withColumnRenamed("row_id", "line_id")
+    return _numbered(j, prefix).select(
+        "mapping_id", "order_id", F.col(date_col).alias("date_stamp"), "day_desc", "parent_id",
+        F.col("level").cast("int"), "line_id",
+    )
+
+
+def key_map(keyed: DataFrame) -> DataFrame:
+    """Distinct (order, customer, product leaf, city node, order date, ship date) tuples."""
+    return keyed.select(
+        "order_id", "customer_id", F.col("product_node").alias("product_id"), "address_id", "order_date", "ship_date"
+    ).distinct()
+
+
+PREFACT_COLUMNS = [
+    "row_id", "order_id", "customer_id", "product_id", "address_id", "order_date", "ship_date", "postal_code",
+    "quantity", "shipping_cost", "sales", "discount", "profit", "line_id",
+]
+
+FACT_COLUMNS = [
+    "row_id", "order_id", "order_date", "ship_date", "customer_id", "first_name", "last_name", "segment",
+    "address_id", "postal_code", "address", "address_parent", "product_id", "product_description", "product_parent",
+    "quantity", "shipping_cost", "sales", "discount", "profit", "line_id",
+]
+
+
+def _numbered_lines(keyed: DataFrame) -> DataFrame:
+    """Keyed lines with conformed money and the GS-n fact key in line order."""
+    base = keyed.select(
+        F.col("row_id").alias("line_id"), "order_id", "customer_id", F.col("product_node").alias("product_id"),
+        "address_id", "order_date", "ship_date", clean_postal().alias("postal_code"), "quantity",
+        round_money("shipping_cost").alias("shipping_cost"), "sales", "discount", "profit",
+        "address", "address_parent", "product_description", "product_parent",
+    )
+    return prefixed_sequence(base, ["line_id"], "row_id", "GS")
+
+
+def prefact_orders(keyed: DataFrame) -> DataFrame:
+    """Narrow fact: per line its keys and measures, keyed GS-n in line order."""
+    return _numbered_lines(keyed).select(*PREFACT_COLUMNS)
+
+
+def fact_orders(keyed: DataFrame, customers: DataFrame) -> DataFrame:
+    """Wide fact: one row per line with customer, address and product labels.
+
+    Customers hold one row per id, so the left join never adds rows; a hot
+    customer's partition is split by adaptive skew-join handling.
+    """
+    cust = customers.select("customer_id", "first_name", "last_name", "segment")
+    return _numbered_lines(keyed).join(cust, "customer_id", "left").select(*FACT_COLUMNS)

@@ -9,9 +9,16 @@ a fresh folder below ``spark.checkpoint.dir`` and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starweave.operators import calendar as C
+from starweave.operators import hierarchy as H
 from starweave.operators import marts, normalize, reports
+from starweave.operators import profiling as P
+from starweave.operators import star as S
+from starweave.operators import versioning as V
 from starweave.operators.star import line_facts
+from starweave.schema import DEFAULT_AS_OF
 from starweave.sources import landing as L
 
 
@@ -107,3 +114,284 @@ def mart_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.mart_customers_from_lines(L.landing_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- shared pieces
+
+class Warehouse:
+    """Lazily built pieces of the warehouse over one table folder."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of: str | None = None):
+        self.spark = spark
+        self.tables_dir = tables_dir
+        self.as_of = as_of or DEFAULT_AS_OF
+        self.lines = L.landing_lines(spark, tables_dir)
+        self._cache: dict = {}
+
+    def _get(self, key, build):
+        if key not in self._cache:
+            self._cache[key] = build()
+        return self._cache[key]
+
+    def table(self, name: str) -> DataFrame:
+        return L.read_table(self.spark, self.tables_dir, name)
+
+    @property
+    def geo_edges(self) -> DataFrame:
+        return self._get("geo", lambda: H.tree_edges(H.tree_nodes(self.lines, H.GEOGRAPHY)))
+
+    @property
+    def product_edges(self) -> DataFrame:
+        return self._get("product", lambda: H.tree_edges(H.tree_nodes(self.lines, H.PRODUCT)))
+
+    @property
+    def addresses(self) -> DataFrame:
+        return self._get("addresses", lambda: normalize.extract_addresses(self.lines))
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get("customers", lambda: normalize.extract_customers(self.lines))
+
+    @property
+    def calendar_range(self):
+        return self._get("range", lambda: C.default_range(self.lines))
+
+    @property
+    def calendar(self) -> DataFrame:
+        start, stop = self.calendar_range
+        return self._get("calendar", lambda: C.date_dimension(self.spark, start, stop))
+
+    @property
+    def time_nodes(self) -> DataFrame:
+        return self._get("time_nodes", lambda: C.time_nodes(self.calendar))
+
+    @property
+    def time_edges(self) -> DataFrame:
+        start, stop = self.calendar_range
+        return self._get("time_edges", lambda: C.time_hierarchy(self.calendar, self.time_nodes, start, stop))
+
+    @property
+    def date_edges(self) -> DataFrame:
+        return self._get("date_edges", lambda: C.date_hierarchy(self.time_edges, self.time_nodes, self.as_of))
+
+    @property
+    def keyed(self) -> DataFrame:
+        return self._get("keyed", lambda: S.line_keys(self.lines, self.geo_edges, self.product_edges))
+
+    @property
+    def customer_versions(self) -> DataFrame:
+        return self._get("cv", lambda: V.versioned_customers(self.customers, self.as_of))
+
+    @property
+    def fact(self) -> DataFrame:
+        return self._get("fact", lambda: S.fact_orders(self.keyed, self.customers))
+
+
+# ---------------------------------------------------------------- hierarchies
+
+def geo_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.geo_nodes(L.landing_lines(spark, tables_dir))
+
+
+def geo_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return H.geo_hierarchy(w.geo_edges, w.as_of)
+
+
+def product_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return H.product_nodes(H.tree_nodes(w.lines, H.PRODUCT), w.as_of)
+
+
+def product_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return H.product_hierarchy(w.product_edges, w.as_of)
+
+
+def hierarchy_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    geo = H.hierarchy_depth(w.geo_edges).select(F.lit("geography").alias("hierarchy"), "depth")
+    prod = H.hierarchy_depth(w.product_edges).select(F.lit("product").alias("hierarchy"), "depth")
+    cal = C.calendar_depth(w.date_edges).select(F.lit("calendar").alias("hierarchy"), "depth")
+    return geo.unionByName(prod).unionByName(cal)
+
+
+def hierarchy_level(spark: SparkSession, tables_dir: str, hierarchy: str = "geography", level: int = 1) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    edges = w.geo_edges if hierarchy == "geography" else w.product_edges
+    return H.hierarchy_level(edges, level)
+
+
+def geo_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    depth = H.hierarchy_depth(w.geo_edges).first()["depth"]
+    return H.bridge(w.geo_edges, depth)
+
+
+def product_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    depth = H.hierarchy_depth(w.product_edges).first()["depth"]
+    return H.bridge(w.product_edges, depth)
+
+
+def hierarchy_children(spark: SparkSession, tables_dir: str, node_id: str = "C-1") -> DataFrame:
+    return H.children(Warehouse(spark, tables_dir).product_edges, node_id)
+
+
+def hierarchy_paths_up(spark: SparkSession, tables_dir: str, root_id: str = "C-1") -> DataFrame:
+    return H.paths_up(Warehouse(spark, tables_dir).product_edges, root_id)
+
+
+def hierarchy_paths_down(spark: SparkSession, tables_dir: str, root_id: str = "C-1") -> DataFrame:
+    return H.paths_down(Warehouse(spark, tables_dir).product_edges, root_id)
+
+
+def level_member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return H.level_member_counts(w.geo_edges, "geography").unionByName(
+        H.level_member_counts(w.product_edges, "product")
+    )
+
+
+def approx_level_member_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return H.approx_level_member_counts(L.landing_lines(spark, tables_dir))
+
+
+def approx_distinct_customers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.approx_customers_per_month(L.landing_lines(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- calendar
+
+def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Warehouse(spark, tables_dir).calendar
+
+
+def date_period_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.period_unpivot(Warehouse(spark, tables_dir).calendar)
+
+
+def time_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Warehouse(spark, tables_dir).time_nodes
+
+
+def period_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return C.period_membership(w.calendar, w.time_nodes)
+
+
+def time_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Warehouse(spark, tables_dir).time_edges
+
+
+def date_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Warehouse(spark, tables_dir).date_edges
+
+
+def time_grain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.time_grain(Warehouse(spark, tables_dir).date_edges)
+
+
+def time_grain_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return C.time_grain_exact(w.calendar, w.time_nodes)
+
+
+# ---------------------------------------------------------------- versions
+
+def versioned_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Warehouse(spark, tables_dir).customer_versions
+
+
+def versioned_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return V.versioned_addresses(w.addresses, w.as_of)
+
+
+def versioned_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return V.versioned_products(w.lines, w.as_of)
+
+
+def versioned_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return V.versioned_orders(normalize.build_order_lines(w.lines, w.addresses), w.as_of)
+
+
+def scd2_product_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return V.scd2_product_change(V.versioned_products(w.lines, w.as_of), w.table("product_updates"))
+
+
+def scd2_customer_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return V.scd2_customer_change(w.customer_versions, w.table("customer_updates"))
+
+
+def scd2_order_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    versions = V.versioned_orders(normalize.build_order_lines(w.lines, w.addresses), w.as_of)
+    return V.scd2_order_change(versions, w.table("order_updates"), w.addresses)
+
+
+def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    updates = w.table("product_updates")
+    changed = V.scd2_product_change(V.versioned_products(w.lines, w.as_of), updates)
+    return V.version_history(changed, updates, "product_id")
+
+
+# ---------------------------------------------------------------- star
+
+def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return S.dim_customer(w.lines, w.customer_versions)
+
+
+def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return S.dim_product(w.keyed, w.as_of)
+
+
+def dim_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return S.dim_address(w.keyed, w.as_of)
+
+
+def dim_order_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return S.dim_date_role(w.lines, w.time_edges, "order_date", "TODate")
+
+
+def dim_ship_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return S.dim_date_role(w.lines, w.time_edges, "ship_date", "TSDate")
+
+
+def key_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.key_map(Warehouse(spark, tables_dir).keyed)
+
+
+def prefact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.prefact_orders(Warehouse(spark, tables_dir).keyed)
+
+
+def fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Warehouse(spark, tables_dir).fact
+
+
+# ---------------------------------------------------------------- rollups
+
+def geo_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return P.geo_sales_rollup(w.keyed, w.geo_edges)
+
+
+def product_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return P.product_sales_rollup(w.keyed, w.product_edges)
+
+
+def calendar_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return P.calendar_sales_rollup(w.lines, w.calendar, w.time_nodes)

@@ -143,3 +143,77 @@ def merge_late_lines(landing: DataFrame, late: DataFrame) -> DataFrame:
     payload = F.struct(*[F.col(c) for c in LANDING_COLUMNS if c != "row_id"], F.col("arrived_at"))
     merged = both.groupBy("row_id").agg(F.max_by(payload, upsert_order(F.col("arrived_at"))).alias("w"))
     return merged.select("row_id", *[F.col(f"w.{c}").alias(c) for c in LANDING_COLUMNS if c != "row_id"], "w.arrived_at")
+
+
+# Reference SQL (DuckDB) over views ``order_lines`` and ``late_lines``.
+_CHECKS_SQL = """
+  (row_id IS NULL OR order_id IS NULL OR order_date IS NULL OR customer_id IS NULL OR product_id IS NULL
+   OR length(customer_id) > 20 OR length(coalesce(nullif(postal_code, ''), 'N/A')) > 20 OR length(segment) > 200
+   OR length(order_id) > 255 OR length(ship_mode) > 255 OR length(customer_name) > 255 OR length(city) > 255
+   OR length(state) > 255 OR length(country) > 255 OR length(market) > 255 OR length(product_id) > 255
+   OR length(category) > 255 OR length(sub_category) > 255 OR length(product_name) > 255
+   OR length(order_priority) > 255)
+"""
+
+LANDING_DEDUPE_SQL = "SELECT DISTINCT * FROM order_lines"
+
+LANDING_CONFORM_SQL = f"""
+SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment,
+       coalesce(nullif(postal_code, ''), 'N/A') AS postal_code, city, state, country, market, product_id,
+       category, sub_category, product_name, sales, quantity, discount, profit,
+       CAST(round(shipping_cost, 2) AS DECIMAL(10,2)) AS shipping_cost, order_priority
+FROM order_lines WHERE {_CHECKS_SQL} IS NOT TRUE
+"""
+
+LATE_LINES_APPEND_SQL = """
+SELECT * FROM order_lines
+UNION ALL
+SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, postal_code,
+       city, state, country, market, product_id, category, sub_category, product_name, sales, quantity,
+       discount, profit, shipping_cost, order_priority
+FROM late_lines
+"""
+
+LATE_LINES_UPSERT_SQL = """
+WITH both_ AS (
+  SELECT *, CAST(NULL AS TIMESTAMPTZ) AS arrived_at FROM order_lines
+  UNION ALL SELECT * FROM late_lines)
+SELECT * FROM both_
+QUALIFY row_number() OVER (
+  PARTITION BY row_id
+  ORDER BY arrived_at IS NOT NULL DESC, arrived_at DESC, quantity DESC, sales DESC,
+           order_id DESC, order_date DESC, ship_date DESC, ship_mode DESC, customer_id DESC, customer_name DESC,
+           segment DESC, postal_code DESC, city DESC, state DESC, country DESC, market DESC, product_id DESC,
+           category DESC, sub_category DESC, product_name DESC, discount DESC, profit DESC, shipping_cost DESC,
+           order_priority DESC) = 1
+"""
+
+LANDING_VIOLATIONS_SQL = """
+WITH v AS (
+  SELECT row_id, c.column_name, c.rule, c.value, c.length FROM order_lines,
+  LATERAL (VALUES
+    ('row_id', 'not_null', NULL, NULL, row_id IS NULL),
+    ('order_id', 'not_null', NULL, NULL, order_id IS NULL),
+    ('order_date', 'not_null', NULL, NULL, order_date IS NULL),
+    ('customer_id', 'not_null', NULL, NULL, customer_id IS NULL),
+    ('product_id', 'not_null', NULL, NULL, product_id IS NULL),
+    ('order_id', 'max_length', order_id, length(order_id), length(order_id) > 255),
+    ('ship_mode', 'max_length', ship_mode, length(ship_mode), length(ship_mode) > 255),
+    ('customer_id', 'max_length', customer_id, length(customer_id), length(customer_id) > 20),
+    ('customer_name', 'max_length', customer_name, length(customer_name), length(customer_name) > 255),
+    ('segment', 'max_length', segment, length(segment), length(segment) > 200),
+    ('postal_code', 'max_length', postal_code, length(postal_code), length(postal_code) > 20),
+    ('city', 'max_length', city, length(city), length(city) > 255),
+    ('state', 'max_length', state, length(state), length(state) > 255),
+    ('country', 'max_length', country, length(country), length(country) > 255),
+    ('market', 'max_length', market, length(market), length(market) > 255),
+    ('product_id', 'max_length', product_id, length(product_id), length(product_id) > 255),
+    ('category', 'max_length', category, length(category), length(category) > 255),
+    ('sub_category', 'max_length', sub_category, length(sub_category), length(sub_category) > 255),
+    ('product_name', 'max_length', product_name, length(product_name), length(product_name) > 255),
+    ('order_priority', 'max_length', order_priority, length(order_priority), length(order_priority) > 255)
+  ) AS c(column_name, rule, value, length, hit)
+  WHERE c.hit)
+SELECT DISTINCT ON (row_id, column_name, rule) row_id, column_name, rule, value, CAST(length AS INTEGER) AS length
+FROM v
+"""
