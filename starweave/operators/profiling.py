@@ -74,3 +74,44 @@ def calendar_sales_rollup(lines: DataFrame, calendar: DataFrame, nodes: DataFram
         "period_id", "label", F.col("sales").cast("decimal(20,2)").alias("sales"), F.col("lines").cast("long")
     )
 
+
+
+def _rollup_sql() -> dict[str, str]:
+    from starweave.operators.calendar import TIME_GRAIN_EXACT_SQL, TIME_NODES_SQL
+    from starweave.operators.hierarchy import GEO_GRAIN_SQL, GEO_NODES_SQL, PRODUCT_GRAIN_SQL, PRODUCT_NODES_SQL
+    from starweave.operators.star import KEYED_SQL
+
+    geo = KEYED_SQL + f""",
+leaf AS (SELECT address_id AS leaf, sales, 1 AS one FROM keyed WHERE address_id IS NOT NULL),
+gr AS ({GEO_GRAIN_SQL}), nodes AS ({GEO_NODES_SQL}),
+x AS (SELECT leaf AS node_id, sales, one FROM leaf
+      UNION ALL SELECT gr.top_most, leaf.sales, leaf.one FROM leaf JOIN gr ON gr.lowest_node = leaf.leaf)
+SELECT x.node_id, n.address AS label, n.level, CAST(sum(x.sales) AS DECIMAL(20,2)) AS sales, count(*) AS lines
+FROM x JOIN nodes n ON n.address_id = x.node_id GROUP BY ALL
+"""
+    prod = KEYED_SQL + f""",
+leaf AS (SELECT product_node AS leaf, sales, quantity FROM keyed WHERE product_node IS NOT NULL),
+gr AS ({PRODUCT_GRAIN_SQL}), nodes AS ({PRODUCT_NODES_SQL}),
+x AS (SELECT leaf AS node_id, sales, quantity FROM leaf
+      UNION ALL SELECT gr.top_most, leaf.sales, leaf.quantity FROM leaf JOIN gr ON gr.lowest_node = leaf.leaf)
+SELECT x.node_id, n.product AS label, n.level, CAST(sum(x.sales) AS DECIMAL(20,2)) AS sales,
+       CAST(sum(x.quantity) AS BIGINT) AS quantity
+FROM x JOIN nodes n ON n.product_id = x.node_id GROUP BY ALL
+"""
+    cal = f"""
+WITH lines AS (SELECT DISTINCT ON (row_id) * FROM order_lines),
+n AS ({TIME_NODES_SQL}), g AS ({TIME_GRAIN_EXACT_SQL}),
+d AS (SELECT l.sales, n.temp_id AS day_id FROM lines l
+      JOIN n ON n.time_desc = strftime(l.order_date, '%B %d %Y') WHERE l.order_date IS NOT NULL),
+x AS (SELECT day_id AS period_id, sales FROM d
+      UNION ALL SELECT g.top_most, d.sales FROM d JOIN g ON g.lowest_node = d.day_id)
+SELECT x.period_id, n.time_desc AS label, CAST(sum(x.sales) AS DECIMAL(20,2)) AS sales, count(*) AS lines
+FROM x JOIN n ON n.temp_id = x.period_id GROUP BY ALL
+"""
+    return {"geo": geo, "product": prod, "calendar": cal}
+
+
+_SQL = _rollup_sql()
+GEO_SALES_ROLLUP_SQL = _SQL["geo"]
+PRODUCT_SALES_ROLLUP_SQL = _SQL["product"]
+CALENDAR_SALES_ROLLUP_SQL = _SQL["calendar"]

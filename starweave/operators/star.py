@@ -192,3 +192,90 @@ def fact_orders(keyed: DataFrame, customers: DataFrame) -> DataFrame:
     """
     cust = customers.select("customer_id", "first_name", "last_name", "segment")
     return _numbered_lines(keyed).join(cust, "customer_id", "left").select(*FACT_COLUMNS)
+
+
+def _keyed_sql() -> str:
+    from starweave.operators.hierarchy import AS_OF_SQL, GEOGRAPHY, PRODUCT, _edges_sql
+    from starweave.operators.normalize import EXTRACT_CUSTOMERS_SQL
+
+    return f"""
+WITH lines AS (SELECT DISTINCT ON (row_id) * FROM order_lines),
+geo AS (SELECT * FROM ({_edges_sql(GEOGRAPHY)})),
+prod AS (SELECT * FROM ({_edges_sql(PRODUCT)})),
+gleaf AS (
+  SELECT c.path[1] AS market, c.path[2] AS country, c.path[3] AS state, c.path[4] AS city,
+         c.node_id AS address_id, c.label AS address, c.parent_id AS geo_parent_id, p.label AS address_parent
+  FROM geo c LEFT JOIN geo p ON c.parent_id = p.node_id WHERE c.level = 0),
+pleaf AS (
+  SELECT c.path[1] AS category, c.path[2] AS sub_category, c.path[3] AS product_name,
+         c.node_id AS product_node, c.label AS product_description, c.parent_id AS product_parent_id,
+         p.label AS product_parent
+  FROM prod c LEFT JOIN prod p ON c.parent_id = p.node_id WHERE c.level = 0),
+keyed AS (
+  SELECT l.*, g.address_id, g.address, g.geo_parent_id, g.address_parent,
+         p.product_node, p.product_description, p.product_parent_id, p.product_parent
+  FROM lines l
+  LEFT JOIN gleaf g ON l.market = g.market AND l.country = g.country AND l.state = g.state AND l.city = g.city
+  LEFT JOIN pleaf p ON l.category = p.category AND l.sub_category = p.sub_category AND l.product_name = p.product_name),
+customers AS ({EXTRACT_CUSTOMERS_SQL}),
+prefact AS (
+  SELECT 'GS-' || row_number() OVER (ORDER BY row_id) AS row_id, order_id, customer_id, product_node AS product_id,
+         address_id, order_date, ship_date, coalesce(nullif(postal_code, ''), 'N/A') AS postal_code, quantity,
+         CAST(round(shipping_cost, 2) AS DECIMAL(10,2)) AS shipping_cost, sales, discount, profit, row_id AS line_id,
+         address, address_parent, product_description, product_parent
+  FROM keyed),
+audit AS (SELECT 'Y' AS active, {AS_OF_SQL} AS last_update_date, 'C' AS action)
+"""
+
+
+KEYED_SQL = _keyed_sql()
+
+PREFACT_ORDERS_SQL = KEYED_SQL + "SELECT " + ", ".join(PREFACT_COLUMNS) + " FROM prefact"
+
+FACT_ORDERS_SQL = KEYED_SQL + """
+SELECT f.row_id, f.order_id, f.order_date, f.ship_date, f.customer_id, c.first_name, c.last_name, c.segment,
+       f.address_id, f.postal_code, f.address, f.address_parent, f.product_id, f.product_description, f.product_parent,
+       f.quantity, f.shipping_cost, f.sales, f.discount, f.profit, f.line_id
+FROM prefact f LEFT JOIN customers c ON f.customer_id = c.customer_id
+"""
+
+KEY_MAP_SQL = KEYED_SQL + """
+SELECT DISTINCT order_id, customer_id, product_node AS product_id, address_id, order_date, ship_date FROM keyed
+"""
+
+DIM_CUSTOMER_SQL = KEYED_SQL + """
+SELECT 'TCus-' || row_number() OVER (ORDER BY l.row_id) AS mapping_id, l.order_id, c.customer_id, c.first_name,
+       c.last_name, c.segment, a.active, a.last_update_date, a.action, l.row_id AS line_id
+FROM lines l JOIN customers c ON l.customer_id = c.customer_id, audit a
+"""
+
+DIM_PRODUCT_SQL = KEYED_SQL + """
+SELECT 'TProd-' || row_number() OVER (ORDER BY k.row_id) AS mapping_id, k.order_id, k.product_node AS product_id,
+       k.product_description AS product, k.product_parent_id AS parent_id, a.active, a.last_update_date, a.action,
+       0 AS level, k.row_id AS line_id
+FROM keyed k, audit a WHERE k.product_node IS NOT NULL
+"""
+
+DIM_ADDRESS_SQL = KEYED_SQL + """
+SELECT 'TAdd-' || row_number() OVER (ORDER BY k.row_id) AS mapping_id, k.order_id,
+       coalesce(nullif(k.postal_code, ''), 'N/A') AS postal_code, k.address_id, k.address,
+       k.geo_parent_id AS parent_id, a.active, a.last_update_date, a.action, 0 AS level, k.row_id AS line_id
+FROM keyed k, audit a WHERE k.address_id IS NOT NULL
+"""
+
+
+def _dim_date_sql(date_col: str, prefix: str) -> str:
+    from starweave.operators.calendar import TIME_HIERARCHY_SQL
+
+    return f"""
+WITH lines AS (SELECT DISTINCT ON (row_id) * FROM order_lines),
+h AS ({TIME_HIERARCHY_SQL}),
+e AS (SELECT date_stamp, day_desc, parent_id, level FROM h WHERE level = 0 AND starts_with(parent_id, 'M-'))
+SELECT '{prefix}-' || row_number() OVER (ORDER BY l.row_id) AS mapping_id, l.order_id, e.date_stamp, e.day_desc,
+       e.parent_id, e.level, l.row_id AS line_id
+FROM lines l JOIN e ON l.{date_col} = e.date_stamp
+"""
+
+
+DIM_ORDER_DATE_SQL = _dim_date_sql("order_date", "TODate")
+DIM_SHIP_DATE_SQL = _dim_date_sql("ship_date", "TSDate")

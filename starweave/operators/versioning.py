@@ -144,3 +144,87 @@ def version_history(versions: DataFrame, keys: DataFrame, key: str) -> DataFrame
     """All versions, expired and active, of the given keys."""
     k = keys.select(key).filter(F.col(key).isNotNull()).distinct()
     return versions.join(k, key, "left_semi")
+
+
+def _reference_sql() -> dict[str, str]:
+    from starweave.operators.hierarchy import AS_OF_SQL
+    from starweave.operators.normalize import BUILD_ORDER_LINES_SQL, EXTRACT_ADDRESSES_SQL, EXTRACT_CUSTOMERS_SQL
+
+    audit = f"'Y' AS active, {AS_OF_SQL} AS last_update_date, 'C' AS action"
+    vc = f"SELECT customer_id, first_name, last_name, segment, {audit} FROM ({EXTRACT_CUSTOMERS_SQL})"
+    va = f"SELECT *, {audit} FROM ({EXTRACT_ADDRESSES_SQL})"
+    vp = (
+        "SELECT product_id, product_name, category, sub_category, " + audit
+        + " FROM (SELECT DISTINCT ON (row_id) * FROM order_lines)"
+    )
+    vo = (
+        "SELECT order_id, order_date, order_priority, customer_id, ship_date, ship_mode, product_id, address_id, "
+        + audit + f" FROM ({BUILD_ORDER_LINES_SQL})"
+    )
+    split = (
+        "CASE WHEN strpos(customer_name, ' ') = 0 THEN customer_name"
+        " ELSE customer_name[1:strpos(customer_name, ' ') - 1] END AS first_name,"
+        " string_split(customer_name, ' ')[-1] AS last_name"
+    )
+    scd_p = f"""
+WITH v AS ({vp}),
+ch AS (SELECT DISTINCT product_id, product_name, category, sub_category, changed_at FROM product_updates
+       WHERE product_id IS NOT NULL AND product_name IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id
+        ORDER BY changed_at DESC, product_name DESC, category DESC, sub_category DESC) AS rn FROM ch)
+SELECT v.product_id, v.product_name, v.category, v.sub_category,
+       CASE WHEN v.product_id IN (SELECT product_id FROM ch) THEN 'N' ELSE v.active END AS active,
+       v.last_update_date, v.action FROM v
+UNION ALL
+SELECT product_id, product_name, category, sub_category, CASE WHEN rn = 1 THEN 'Y' ELSE 'N' END,
+       changed_at, 'U' FROM r
+"""
+    scd_c = f"""
+WITH v AS ({vc}),
+ch AS (SELECT DISTINCT customer_id, customer_name, segment, changed_at FROM customer_updates
+       WHERE customer_id IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id
+        ORDER BY changed_at DESC, customer_name DESC NULLS LAST, segment DESC NULLS LAST) AS rn FROM ch)
+SELECT v.customer_id, v.first_name, v.last_name, v.segment,
+       CASE WHEN v.customer_id IN (SELECT customer_id FROM ch) THEN 'N' ELSE v.active END AS active,
+       v.last_update_date, v.action FROM v
+UNION ALL
+SELECT customer_id, {split}, segment, CASE WHEN rn = 1 THEN 'Y' ELSE 'N' END, changed_at, 'U' FROM r
+"""
+    scd_o = f"""
+WITH v AS ({vo}), a AS ({EXTRACT_ADDRESSES_SQL}),
+ch AS (SELECT DISTINCT * FROM order_updates),
+last AS (SELECT order_id, max(changed_at) AS last FROM ch GROUP BY order_id)
+SELECT v.order_id, v.order_date, v.order_priority, v.customer_id, v.ship_date, v.ship_mode, v.product_id,
+       v.address_id, CASE WHEN v.order_id IN (SELECT order_id FROM ch) THEN 'N' ELSE v.active END AS active,
+       v.last_update_date, v.action FROM v
+UNION ALL
+SELECT c.order_id, c.order_date, c.order_priority, c.customer_id, c.ship_date, c.ship_mode, c.product_id,
+       a.address_id, CASE WHEN c.changed_at = l.last THEN 'Y' ELSE 'N' END, c.changed_at, 'U'
+FROM ch c JOIN last l ON c.order_id = l.order_id
+LEFT JOIN a ON c.order_id = a.order_id AND coalesce(nullif(c.postal_code, ''), 'N/A') = a.postal_code
+ AND c.city IS NOT DISTINCT FROM a.city AND c.state IS NOT DISTINCT FROM a.state
+ AND c.country IS NOT DISTINCT FROM a.country AND c.market IS NOT DISTINCT FROM a.market
+"""
+    hist = f"SELECT * FROM ({scd_p}) WHERE product_id IN (SELECT product_id FROM product_updates WHERE product_id IS NOT NULL)"
+    return {
+        "versioned_customers": vc,
+        "versioned_addresses": va,
+        "versioned_products": vp,
+        "versioned_orders": vo,
+        "scd2_product_change": scd_p,
+        "scd2_customer_change": scd_c,
+        "scd2_order_change": scd_o,
+        "version_history": hist,
+    }
+
+
+_SQL = _reference_sql()
+VERSIONED_CUSTOMERS_SQL = _SQL["versioned_customers"]
+VERSIONED_ADDRESSES_SQL = _SQL["versioned_addresses"]
+VERSIONED_PRODUCTS_SQL = _SQL["versioned_products"]
+VERSIONED_ORDERS_SQL = _SQL["versioned_orders"]
+SCD2_PRODUCT_CHANGE_SQL = _SQL["scd2_product_change"]
+SCD2_CUSTOMER_CHANGE_SQL = _SQL["scd2_customer_change"]
+SCD2_ORDER_CHANGE_SQL = _SQL["scd2_order_change"]
+VERSION_HISTORY_SQL = _SQL["version_history"]
