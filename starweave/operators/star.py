@@ -279,3 +279,8 @@ FROM lines l JOIN e ON l.{date_col} = e.date_stamp
 
 DIM_ORDER_DATE_SQL = _dim_date_sql("order_date", "TODate")
 DIM_SHIP_DATE_SQL = _dim_date_sql("ship_date", "TSDate")
+
+FACT_RETRACT_ORDER_SQL = (
+    f"SELECT * FROM ({FACT_ORDERS_SQL}) WHERE order_id NOT IN "
+    "(SELECT order_id FROM retractions WHERE order_id IS NOT NULL)"
+)

@@ -395,3 +395,115 @@ def product_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calendar_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
     return P.calendar_sales_rollup(w.lines, w.calendar, w.time_nodes)
+
+
+# ---------------------------------------------------------------- stored jobs
+
+def _store(spark: SparkSession, name: str):
+    from starweave.plans.storage import TableStore
+    from starweave.session import new_work_dir
+
+    return TableStore(spark, new_work_dir(spark, name))
+
+
+def normalize_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.plans import jobs as J
+
+    return J.normalize_warehouse(spark, _store(spark, "normalize"), L.landing_lines(spark, tables_dir))
+
+
+def initial_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.plans import jobs as J
+
+    store, lines = _store(spark, "versions"), L.landing_lines(spark, tables_dir)
+    J.normalize_warehouse(spark, store, lines)
+    return J.initial_versions(spark, store, lines)
+
+
+def calendar_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.plans import jobs as J
+
+    return J.calendar_build(spark, _store(spark, "calendar"), L.landing_lines(spark, tables_dir))
+
+
+def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.plans import jobs as J
+
+    store, lines = _store(spark, "star"), L.landing_lines(spark, tables_dir)
+    landing = J.store_landing(store, lines)
+    J.normalize_warehouse(spark, store, landing)
+    J.initial_versions(spark, store, landing)
+    J.build_hierarchies(store, landing)
+    J.calendar_build(spark, store, landing)
+    return J.star_build(spark, store, landing)
+
+
+def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.plans import jobs as J
+
+    return J.warehouse_build(spark, _store(spark, "warehouse"), L.landing_lines(spark, tables_dir))
+
+
+def _refreshed(spark: SparkSession, tables_dir: str):
+    from starweave.plans import jobs as J
+
+    store = _store(spark, "refresh")
+    J.fact_build_only(spark, store, L.landing_lines(spark, tables_dir))
+    J.refresh_all_marts(store)
+    J.rebuild_fact_after_merge(store, L.read_table(spark, tables_dir, "late_lines"))
+    return store
+
+
+def refresh_mart_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.plans import jobs as J
+
+    return J.refresh_mart(_refreshed(spark, tables_dir), "sales")
+
+
+def refresh_mart_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.plans import jobs as J
+
+    return J.refresh_mart(_refreshed(spark, tables_dir), "products")
+
+
+def refresh_mart_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.plans import jobs as J
+
+    return J.refresh_mart(_refreshed(spark, tables_dir), "customers")
+
+
+def late_facts_refresh_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.plans import jobs as J
+
+    store = _store(spark, "cycle")
+    J.fact_build_only(spark, store, L.landing_lines(spark, tables_dir))
+    J.refresh_all_marts(store)
+    return J.late_facts_refresh_cycle(store, L.read_table(spark, tables_dir, "late_lines"))
+
+
+def fact_retract_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.plans import jobs as J
+
+    store = _store(spark, "retract")
+    J.fact_build_only(spark, store, L.landing_lines(spark, tables_dir))
+    J.refresh_all_marts(store)
+    return J.retract_orders(store, L.read_table(spark, tables_dir, "retractions"))
+
+
+def retract_and_refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.plans import jobs as J
+
+    store = _store(spark, "correct")
+    J.fact_build_only(spark, store, L.landing_lines(spark, tables_dir))
+    return J.retract_and_refresh(
+        store, L.read_table(spark, tables_dir, "late_lines"), L.read_table(spark, tables_dir, "retractions")
+    )
+
+
+def table_compact_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.plans import jobs as J
+
+    store = _store(spark, "compact")
+    fact = J.fact_build_only(spark, store, L.landing_lines(spark, tables_dir))
+    store.publish("fact_orders", fact, files=32)
+    return J.compact_fact(store, n_files=8)
