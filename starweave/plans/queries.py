@@ -507,3 +507,80 @@ def table_compact_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = J.fact_build_only(spark, store, L.landing_lines(spark, tables_dir))
     store.publish("fact_orders", fact, files=32)
     return J.compact_fact(store, n_files=8)
+
+
+# ---------------------------------------------------------------- streams
+
+def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    from starweave.streaming.feeds import stream_table
+
+    return stream_table(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def late_lines_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.streaming import feeds
+
+    store = _store(spark, "late-stream")
+    feeds.late_lines_upsert_stream(store, _feed(spark, tables_dir, "late_lines"), f"{store.root}/_checkpoint")
+    overlay = store.read(feeds.OVERLAY) if store.exists(feeds.OVERLAY) else None
+    return feeds.merged_landing(L.landing_lines(spark, tables_dir), overlay)
+
+
+def retractions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.plans import jobs as J
+    from starweave.streaming import feeds
+
+    store = _store(spark, "retract-stream")
+    fact = J.fact_build_only(spark, store, L.landing_lines(spark, tables_dir))
+    return feeds.retractions_stream(store, fact, _feed(spark, tables_dir, "retractions"), f"{store.root}/_checkpoint")
+
+
+def product_updates_stream_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.streaming import feeds
+
+    w, store = Warehouse(spark, tables_dir), _store(spark, "product-stream")
+    versions = store.publish("product_description_periodic", V.versioned_products(w.lines, w.as_of))
+    return feeds.product_changes_stream(store, versions, _feed(spark, tables_dir, "product_updates"), f"{store.root}/_checkpoint")
+
+
+def customer_updates_stream_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.streaming import feeds
+
+    w, store = Warehouse(spark, tables_dir), _store(spark, "customer-stream")
+    versions = store.publish("customer_personal_info_periodic", w.customer_versions)
+    return feeds.customer_changes_stream(store, versions, _feed(spark, tables_dir, "customer_updates"), f"{store.root}/_checkpoint")
+
+
+def order_updates_stream_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.streaming import feeds
+
+    w, store = Warehouse(spark, tables_dir), _store(spark, "order-stream")
+    addresses = store.publish("shipment_address", w.addresses)
+    versions = store.publish(
+        "product_orders_periodic", V.versioned_orders(normalize.build_order_lines(w.lines, addresses), w.as_of)
+    )
+    return feeds.order_changes_stream(
+        store, versions, addresses, _feed(spark, tables_dir, "order_updates"), f"{store.root}/_checkpoint"
+    )
+
+
+def stream_mart_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.streaming import feeds
+
+    store = _store(spark, "mart-stream")
+    feeds.live_sums(
+        spark, store, L.landing_lines(spark, tables_dir), _feed(spark, tables_dir, "late_lines"),
+        f"{store.root}/_checkpoint", "month", feeds.publish_mart_sales(store),
+    )
+    return store.read("sales_mv")
+
+
+def stream_top_locations_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starweave.streaming import feeds
+
+    store = _store(spark, "report-stream")
+    feeds.live_sums(
+        spark, store, L.landing_lines(spark, tables_dir), _feed(spark, tables_dir, "late_lines"),
+        f"{store.root}/_checkpoint", "location", feeds.publish_top_locations(store),
+    )
+    return store.read("top_locations_per_month")
