@@ -584,3 +584,16 @@ def stream_top_locations_per_month(spark: SparkSession, tables_dir: str) -> Data
         f"{store.root}/_checkpoint", "location", feeds.publish_top_locations(store),
     )
     return store.read("top_locations_per_month")
+
+
+def landing_incremental_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batched load stopped after two batches, restarted to the end, then run once more."""
+    from starweave.plans.incremental import BatchedLoad
+    from starweave.session import new_work_dir
+
+    load = BatchedLoad(spark, new_work_dir(spark, "landing-load"), n_batches=8)
+    source = L.landing_lines(spark, tables_dir)
+    load.run(source, stop_after=2)
+    load.run(source)
+    load.run(source)
+    return load.table()
