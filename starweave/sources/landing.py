@@ -217,3 +217,11 @@ WITH v AS (
 SELECT DISTINCT ON (row_id, column_name, rule) row_id, column_name, rule, value, CAST(length AS INTEGER) AS length
 FROM v
 """
+
+LANDING_CSV_LOAD_SQL = """
+SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment,
+       coalesce(nullif(postal_code, ''), 'N/A') AS postal_code, city, state, country, market, product_id,
+       category, sub_category, product_name, sales, quantity, discount, profit,
+       CAST(round(shipping_cost, 2) AS DECIMAL(10,2)) AS shipping_cost, order_priority
+FROM order_lines
+"""
