@@ -47,6 +47,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # latest log row per table, as committed by this writer or first read
+        self._latest: dict = {}
 
     def _log_path(self, name: str) -> str:
         return f"{self.root}/{name}/_log"
@@ -59,11 +61,14 @@ class TableStore:
 
     def latest(self, name: str):
         """The latest committed log row of a table, or None."""
+        if name in self._latest:
+            return self._latest[name]
         log = self.log(name)
-        if log is None:
-            return None
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        rows = log.orderBy(F.col("version").desc()).limit(1).collect() if log is not None else []
+        row = rows[0].asDict() if rows else None
+        if row is not None:
+            self._latest[name] = row
+        return row
 
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
@@ -116,4 +121,5 @@ class TableStore:
         n = written.count()
         entry = [(version, path, tag, n, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(name))
+        self._latest[name] = dict(zip(LOG_SCHEMA.fieldNames(), entry[0]))
         return self.spark.read.parquet(path)

@@ -33,11 +33,13 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
 def distinct_lines(df: DataFrame, key: str = "row_id") -> DataFrame:
     """One row per line id.
 
-    Rows sharing a line id are copies of one export, so keeping any one of
-    them is exact.  Project to the needed columns *before* calling this so
-    the shuffle carries only those.
+    Rows sharing a line id are copies of one export, so one row per line is
+    the distinct projected rows.  That is a hash aggregate on the row itself
+    (partial, before the shuffle) rather than a sort-based ``first()`` per
+    key.  Project to the needed columns *before* calling this so the shuffle
+    carries only those.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def conform_columns(df: DataFrame) -> DataFrame:
