@@ -170,7 +170,7 @@ def calendar_depth(date_edges: DataFrame) -> DataFrame:
     return date_edges.agg(F.count_distinct("level").cast("int").alias("depth"))
 
 
-# Reference SQL (DuckDB) over a view ``order_lines``: the default calendar.
+# Equivalent DuckDB SQL over a view ``order_lines``: the default calendar.
 # DuckDB's dayofweek is 0 on Sunday, so the step back to Sunday has no -1.
 DATE_DIMENSION_SQL = """
 WITH r AS (

@@ -230,7 +230,7 @@ def sales_rollup(leaf_sums: DataFrame, grain: DataFrame, nodes: DataFrame, measu
     return total.join(labels, "node_id", "inner")
 
 
-# Reference SQL (DuckDB) over a view ``order_lines``, generated from the tree
+# Equivalent DuckDB SQL over a view ``order_lines``, generated from the tree
 # configurations above.
 AS_OF_SQL = "TIMESTAMPTZ '2017-06-01 00:00:00+00'"
 

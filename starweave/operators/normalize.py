@@ -142,7 +142,7 @@ def entity_key_violations(lines: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-# Reference SQL (DuckDB) over a view ``order_lines``.
+# Equivalent DuckDB SQL over a view ``order_lines``.
 _LINES_SQL = "WITH lines AS (SELECT DISTINCT ON (row_id) * FROM order_lines)"
 
 EXTRACT_CUSTOMERS_SQL = """

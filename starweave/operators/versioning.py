@@ -146,7 +146,7 @@ def version_history(versions: DataFrame, keys: DataFrame, key: str) -> DataFrame
     return versions.join(k, key, "left_semi")
 
 
-def _reference_sql() -> dict[str, str]:
+def _equivalent_sql() -> dict[str, str]:
     from starweave.operators.hierarchy import AS_OF_SQL
     from starweave.operators.normalize import BUILD_ORDER_LINES_SQL, EXTRACT_ADDRESSES_SQL, EXTRACT_CUSTOMERS_SQL
 
@@ -219,7 +219,7 @@ LEFT JOIN a ON c.order_id = a.order_id AND coalesce(nullif(c.postal_code, ''), '
     }
 
 
-_SQL = _reference_sql()
+_SQL = _equivalent_sql()
 VERSIONED_CUSTOMERS_SQL = _SQL["versioned_customers"]
 VERSIONED_ADDRESSES_SQL = _SQL["versioned_addresses"]
 VERSIONED_PRODUCTS_SQL = _SQL["versioned_products"]

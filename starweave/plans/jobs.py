@@ -288,3 +288,56 @@ def fact_build_only(spark: SparkSession, store: TableStore, lines: DataFrame) ->
     store.publish("customer_personal_info", normalize.extract_customers(landing), key=["customer_id"])
     build_hierarchies(store, landing)
     return build_fact(store, landing)
+
+
+def _count_sql(tables: dict[str, str]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})" for name, sql in tables.items()
+    )
+
+
+def _job_sql() -> dict[str, str]:
+    from starweave.operators import star as S_
+    from starweave.operators import versioning as V_
+
+    return {
+        "normalize": _count_sql({
+            "customer_personal_info": normalize.EXTRACT_CUSTOMERS_SQL,
+            "shipment_address": normalize.EXTRACT_ADDRESSES_SQL,
+            "product_description": normalize.EXTRACT_PRODUCTS_SQL,
+            "product_orders": normalize.BUILD_ORDER_LINES_SQL,
+            "product_sales": normalize.EXTRACT_SALES_SQL,
+        }),
+        "versions": _count_sql({
+            "customer_personal_info_periodic": V_.VERSIONED_CUSTOMERS_SQL,
+            "shipment_address_periodic": V_.VERSIONED_ADDRESSES_SQL,
+            "product_description_periodic": V_.VERSIONED_PRODUCTS_SQL,
+            "product_orders_periodic": V_.VERSIONED_ORDERS_SQL,
+        }),
+        "calendar": _count_sql({
+            "date_dimension": C.DATE_DIMENSION_SQL,
+            "time_nodes": C.TIME_NODES_SQL,
+            "period_membership": C.PERIOD_MEMBERSHIP_SQL,
+            "time_hierarchy": C.TIME_HIERARCHY_SQL,
+            "date_hierarchy": C.DATE_HIERARCHY_SQL,
+            "time_grain": C.TIME_GRAIN_SQL,
+            "time_grain_exact": C.TIME_GRAIN_EXACT_SQL,
+        }),
+        "star": _count_sql({
+            "dim_customer": S_.DIM_CUSTOMER_SQL,
+            "dim_product": S_.DIM_PRODUCT_SQL,
+            "dim_address": S_.DIM_ADDRESS_SQL,
+            "dim_order_date": S_.DIM_ORDER_DATE_SQL,
+            "dim_ship_date": S_.DIM_SHIP_DATE_SQL,
+            "key_map": S_.KEY_MAP_SQL,
+            "prefact_orders": S_.PREFACT_ORDERS_SQL,
+            "fact_orders": S_.FACT_ORDERS_SQL,
+        }),
+    }
+
+
+_JOB_SQL = _job_sql()
+NORMALIZE_WAREHOUSE_SQL = _JOB_SQL["normalize"]
+INITIAL_VERSIONS_SQL = _JOB_SQL["versions"]
+CALENDAR_BUILD_SQL = _JOB_SQL["calendar"]
+STAR_BUILD_SQL = _JOB_SQL["star"]

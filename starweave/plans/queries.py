@@ -597,3 +597,10 @@ def landing_incremental_restart(spark: SparkSession, tables_dir: str) -> DataFra
     load.run(source)
     load.run(source)
     return load.table()
+
+
+HIERARCHY_DEPTH_SQL = (
+    f"SELECT 'geography' AS hierarchy, CAST(count(DISTINCT level) AS INTEGER) AS depth FROM ({H._edges_sql(H.GEOGRAPHY)})\n"
+    f"UNION ALL SELECT 'product', CAST(count(DISTINCT level) AS INTEGER) FROM ({H._edges_sql(H.PRODUCT)})\n"
+    f"UNION ALL SELECT 'calendar', CAST(count(DISTINCT level) AS INTEGER) FROM ({C.DATE_HIERARCHY_SQL})"
+)

@@ -147,7 +147,7 @@ def merge_late_lines(landing: DataFrame, late: DataFrame) -> DataFrame:
     return merged.select("row_id", *[F.col(f"w.{c}").alias(c) for c in LANDING_COLUMNS if c != "row_id"], "w.arrived_at")
 
 
-# Reference SQL (DuckDB) over views ``order_lines`` and ``late_lines``.
+# Equivalent DuckDB SQL over views ``order_lines`` and ``late_lines``.
 _CHECKS_SQL = """
   (row_id IS NULL OR order_id IS NULL OR order_date IS NULL OR customer_id IS NULL OR product_id IS NULL
    OR length(customer_id) > 20 OR length(coalesce(nullif(postal_code, ''), 'N/A')) > 20 OR length(segment) > 200
