@@ -114,3 +114,14 @@ def test_top_k_ties_keep_first_by_name(spark):
         [("A", "9"), ("B", "8"), ("D", "7"), ("C", "7")], start=1)]
     top = reports.top_locations_per_month(line_facts(_lines(spark, rows)), k=3).collect()
     assert sorted(r.location for r in top) == ["A", "B", "C"]
+
+
+def test_sampled_boundaries_on_composite_keys(spark):
+    rows = [(lv, f"P-{i % 37:03d}", f"name {i}", ["cat", f"sub {i % 5}", f"name {i}"]) for lv in (0, 1) for i in range(300)]
+    df = spark.createDataFrame(rows, "level int, f string, label string, path array<string>")
+    small = sequence_number(df.repartition(6), ["f", "label", "path"], "n", group_by="level", rows_per_bucket=40)
+    whole = sequence_number(df.repartition(1), ["f", "label", "path"], "n", group_by="level", rows_per_bucket=10**9)
+    a = sorted((r.level, r.label, r.n) for r in small.collect())
+    b = sorted((r.level, r.label, r.n) for r in whole.collect())
+    assert a == b
+    assert sorted(n for lv, _, n in a if lv == 0) == list(range(1, 301))
