@@ -1,116 +1,50 @@
 """Gap-free surrogate keys computed without funnelling rows through one task.
 
 A global ``row_number()`` over an unpartitioned window runs in a single task,
-and ``monotonically_increasing_id`` leaves gaps.  ``sequence_number`` instead:
-
-1. counts the rows once; small inputs (at most ``rows_per_bucket`` rows) are
-   numbered by one window per group directly;
-2. otherwise draws a sample of the ordering key whose size depends on the
-   number of buckets, not on the data, and turns its quantiles into literal
-   bucket boundaries (a balanced ``CASE`` tree, so every row's bucket is a
-   pure function of its key and is the same on every recomputation);
-3. counts rows per (group, bucket) - a table with at most
-   ``groups x buckets`` rows - and turns the counts into running offsets;
-4. numbers rows with ``row_number()`` inside each (group, bucket) and adds
-   the bucket's offset.
-
-When the ordering key is unique within a group the numbers do not depend on
-the input partitioning or on where the boundaries fall.
+and ``monotonically_increasing_id`` leaves gaps. ``sequence_number`` sorts the
+rows across the cluster once and stores them with their position inside their
+partition. A count per partition, one small row each, then gives every
+partition its starting number. The method is the same at every input size.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-SAMPLES_PER_BUCKET = 32
-_BUCKET = "__seq_bucket"
-_GROUP = "__seq_group"
-
-
-def _key_expr(df: DataFrame, order_by: list[str]) -> Column:
-    if len(order_by) == 1:
-        return F.col(order_by[0])
-    return F.struct(*[F.col(c).alias(c) for c in order_by])
+from starweave.session import stored
 
-
-def _literal_key(df: DataFrame, order_by: list[str], row) -> Column:
-    types = {f.name: f.dataType for f in df.schema.fields}
-    if len(order_by) == 1:
-        return F.lit(row[0]).cast(types[order_by[0]])
-    return F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(order_by, row)])
-
-
-def _bucket_tree(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Index i in [lo, hi] such that bounds[i-1] <= key < bounds[i]."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key < bounds[mid - 1], _bucket_tree(key, bounds, lo, mid - 1)).otherwise(
-        _bucket_tree(key, bounds, mid, hi)
-    )
+_AT = "__seq_at"
 
 
 def sequence_number(
-    df: DataFrame,
-    order_by: list[str],
-    name: str,
-    *,
-    group_by: str | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-    seed: int = 17,
+    df: DataFrame, order_by: list[str], name: str, *, group_by: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Add ``name`` = 1..n without gaps in ascending ``order_by`` (nulls first).
 
     With ``group_by`` (a low-cardinality column such as a hierarchy level)
-    numbering restarts at 1 in every group.
+    numbering restarts at 1 in every group. ``buckets`` sets the number of
+    sorted partitions; by default Spark chooses it. The numbers of a unique
+    ordering key depend on neither. The sorted rows are written to the shared
+    work folder when this function is called, so the input is computed once.
     """
-    group_cols = [group_by] if group_by else []
-    n = df.count()
-    n_buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    order_cols = [F.col(c).asc_nulls_first() for c in order_by]
-    if n_buckets == 1:
-        w = Window.partitionBy(*group_cols).orderBy(*order_cols) if group_cols else Window.orderBy(*order_cols)
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-
-    sort_cols = group_cols + list(order_by)
-    fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / n)
-    sample = (
-        df.select(*sort_cols)
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
-        .collect()
-    )
-    # Every step-th sampled key becomes a boundary; the sample is sorted, so
-    # dropping repeats keeps the boundaries strictly increasing.
-    step = max(1, len(sample) // n_buckets)
-    ordered: list[tuple] = []
-    for i in range(step, len(sample), step):
-        t = tuple(sample[i])
-        if not ordered or ordered[-1] != t:
-            ordered.append(t)
-    key = _key_expr(df, sort_cols)
-    bounds = [_literal_key(df, sort_cols, r) for r in ordered]
-    bucket = _bucket_tree(key, bounds, 0, len(bounds)) if bounds else F.lit(0)
-    tagged = df.withColumn(_BUCKET, bucket)
-    gcol = [F.col(group_by).alias(_GROUP)] if group_by else [F.lit(0).alias(_GROUP)]
-
-    counts = tagged.groupBy(*gcol, F.col(_BUCKET)).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.partitionBy(_GROUP).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _GROUP, _BUCKET, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset")
-    )
-    # The offsets table has at most groups x buckets rows: broadcasting it is bounded.
-    joined = tagged.withColumn(_GROUP, gcol[0]).join(F.broadcast(offsets), [_GROUP, _BUCKET], "inner")
-    w = Window.partitionBy(_GROUP, _BUCKET).orderBy(*order_cols)
-    return joined.withColumn(name, (F.row_number().over(w) + F.col("__offset")).cast("long")).drop(
-        _GROUP, _BUCKET, "__offset"
-    )
+    group = [group_by] if group_by else []
+    order = [F.col(c).asc_nulls_first() for c in group + order_by]
+    spread = df.repartitionByRange(buckets, *order) if buckets else df.repartitionByRange(*order)
+    rows = stored(spread.sortWithinPartitions(*order).withColumn(_AT, F.monotonically_increasing_id()), "numbered")
+
+    # monotonically_increasing_id() holds the partition above its lower 33 bits and the row's position in them.
+    part = F.shiftright(_AT, 33).alias("__part")
+    counts = rows.groupBy(part, *[F.col(g).alias("__group") for g in group]).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(_AT).alias("__first"))
+    before = Window.partitionBy(*["__group" for _ in group]).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.withColumn("__start", F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first") + 1)
+    same = part == F.col("__part")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col("__group"))
+    # At most one row for each partition and group.
+    numbered = rows.join(F.broadcast(starts), same).withColumn(name, (F.col(_AT) + F.col("__start")).cast("long"))
+    return numbered.drop(_AT, "__part", "__group", "__n", "__first", "__start")
 
 
 def prefixed_key(prefix: str | Column, number: str | Column) -> Column:

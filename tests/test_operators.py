@@ -15,8 +15,8 @@ from starweave.schema import LANDING_SCHEMA
 
 def test_keys_do_not_depend_on_partitioning(spark):
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 100003).alias("k"))
-    one = sequence_number(df.repartition(1), ["k"], "n", rows_per_bucket=10**9)
-    many = sequence_number(df.repartition(7), ["k"], "n", rows_per_bucket=300)
+    one = sequence_number(df.repartition(1), ["k"], "n", buckets=1)
+    many = sequence_number(df.repartition(7), ["k"], "n", buckets=5)
     a = sorted((r.k, r.n) for r in one.collect())
     b = sorted((r.k, r.n) for r in many.collect())
     assert a == b
@@ -25,7 +25,7 @@ def test_keys_do_not_depend_on_partitioning(spark):
 
 def test_grouped_keys_restart_per_group(spark):
     df = spark.createDataFrame([(g, k) for g in (0, 1) for k in range(40)], "g int, k int")
-    out = sequence_number(df.repartition(5), ["k"], "n", group_by="g", rows_per_bucket=7).collect()
+    out = sequence_number(df.repartition(5), ["k"], "n", group_by="g", buckets=5).collect()
     for g in (0, 1):
         assert sorted((r.k, r.n) for r in out if r.g == g) == [(k, k + 1) for k in range(40)]
 
@@ -119,8 +119,8 @@ def test_top_k_ties_keep_first_by_name(spark):
 def test_sampled_boundaries_on_composite_keys(spark):
     rows = [(lv, f"P-{i % 37:03d}", f"name {i}", ["cat", f"sub {i % 5}", f"name {i}"]) for lv in (0, 1) for i in range(300)]
     df = spark.createDataFrame(rows, "level int, f string, label string, path array<string>")
-    small = sequence_number(df.repartition(6), ["f", "label", "path"], "n", group_by="level", rows_per_bucket=40)
-    whole = sequence_number(df.repartition(1), ["f", "label", "path"], "n", group_by="level", rows_per_bucket=10**9)
+    small = sequence_number(df.repartition(6), ["f", "label", "path"], "n", group_by="level", buckets=5)
+    whole = sequence_number(df.repartition(1), ["f", "label", "path"], "n", group_by="level", buckets=1)
     a = sorted((r.level, r.label, r.n) for r in small.collect())
     b = sorted((r.level, r.label, r.n) for r in whole.collect())
     assert a == b
