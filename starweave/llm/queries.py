@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm import mixing, quality, secrets, sharding, simhash, toxicity
+from starweave.llm import mixing, quality, secrets, sharding, simhash, toxicity, vector_dedup, vector_search
 from starweave.llm.common import held_out, text_of, word_count
 
 
@@ -35,6 +35,17 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
+def vector_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Links and groups of vectors with one label and a cosine of 0.93 or more."""
+    return vector_dedup.near_duplicate_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"), cosine=0.93)
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty nearest vectors by inner product for every twentieth vector."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def byte_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Documents in eight shards of nearly equal bytes, equal texts together."""
     out = sharding.shard_by_bytes(_documents(spark, tables), 8)
