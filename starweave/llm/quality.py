@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -117,30 +115,28 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 40, batch: int
 
 def quality_scores(docs: DataFrame, labels: DataFrame, *, label: str = "quality", doc_id: str = "doc_id", text: str = "text",
                    most_per_label: int = 3000) -> DataFrame:
-    """(``doc_id``, ``score``): how likely each whole text is labelled 1.
+    """``docs`` with ``score``: how likely each whole text is labelled 1.
 
     The model learns from at most ``most_per_label`` documents of each label,
     never from held-out ones. Texts are cut into passages of 512 bytes; null and
     empty texts are one empty passage and get a score too. Without any label
-    every score is 0.5. Repeated rows score alike.
+    every score is 0.5. Repeated rows score alike; an older column ``score`` is replaced.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label"))
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            x, first = passages(b.column("text"))
-            ends = np.append(first[1:], len(x))
-            yield pa.RecordBatch.from_arrays([b.column("label"), pa.array([x[i:j].astype("<f4").tobytes() for i, j in zip(first, ends)], pa.binary())], ["label", "x"])
+    @F.arrow_udf("binary")
+    def features(texts: pa.Array) -> pa.Array:
+        x, first = passages(texts)
+        return pa.array([x[i:j].astype("<f4").tobytes() for i, j in zip(first, np.append(first[1:], len(x)))], pa.binary())
 
-    sample = training_documents(rows, known, "label", "doc_id", {0: most_per_label, 1: most_per_label})
-    found = sample.select(F.col("__label").alias("label"), "text").mapInArrow(features, "label int, x binary").toArrow()
+    sample = training_documents(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), known, "label", "doc_id",
+                                {0: most_per_label, 1: most_per_label})
+    found = sample.select("__label", features("text").alias("x")).toArrow()
     bags = [np.frombuffer(x, "<f4").reshape(-1, N_FEATURES) for x in found.column("x").to_pylist()]
-    model = fit(bags, np.array(found.column("label").to_pylist(), float)) if bags else None
+    model = fit(bags, np.array(found.column("__label").to_pylist(), float)) if bags else None
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            y = model.forward(*passages(b.column("text")))["y"] if model and len(b) else np.full(len(b), 0.5)
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(y, pa.float64())], ["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.forward(*passages(texts))["y"] if model and len(texts) else np.full(len(texts), 0.5), pa.float64())
 
-    return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+    return docs.withColumn("score", score(F.col(text)))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm import mixing, quality, secrets, sharding, simhash, toxicity, vector_dedup, vector_search
+from starweave.llm import byte_pairs, mixing, quality, repeats, secrets, sharding, simhash, toxicity, vector_dedup, vector_search
 from starweave.llm.common import held_out, text_of, word_count
 
 
@@ -25,6 +27,14 @@ def toxicity_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "threshold", "toxic")
 
 
+def token_digests(spark: SparkSession, tables: str, ranks: str | None = None) -> DataFrame:
+    """Number of tokens of each document, with digests of its ids and of the text decoded from them."""
+    known = byte_pairs.load_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    tokens = byte_pairs.decode(byte_pairs.encode(_documents(spark, tables), known), known)
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document, sources weighing 3, 1, 2 in turn."""
     docs = _documents(spark, tables).select("doc_id", "source", word_count("text").alias("size"))
@@ -78,3 +88,9 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     return docs.select("doc_id").join(by_doc, "doc_id", "left").select(
         "doc_id", *[F.coalesce(n, F.lit(0)).alias(n) for n in names],
         F.sha2(F.coalesce(_listed(F.col("base")), empty), 256).alias("base_sha256"), F.coalesce(_listed(F.col("all")), empty).alias("spans"))
+
+
+def repeated_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of each document that are left when windows of twenty words found earlier are removed."""
+    return repeats.remove_repeats(_documents(spark, tables), width=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
