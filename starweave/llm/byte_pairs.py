@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-import re
+import unicodedata
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -14,14 +14,25 @@ import tiktoken
 from pyspark.sql import DataFrame
 
 from starweave.llm.chunks import packed, packed_schema, pieces, placed, unpacked
-from starweave.llm.common import ragged
+from starweave.llm.common import text_bytes
 
 CHUNK_BYTES = 32 << 20
 # The published split pattern of these vocabularies, with Unicode white space spelt out.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# The same matches, ten times as fast, for texts of characters on whose class both engines agree.
-COMMON_SPLIT = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?[^\s\w]+|\s+(?!\S)|\s+")
-UNCOMMON = re.compile("[^\x00-\x1b\x20-\x5e\x60-\xb1\xb4-\xb8\xba\xbb\xbf-ɏ‐-‧€]")
+SPACE, LETTER, NUMBER, OTHER, UNCOMMON = range(5)
+
+
+def _kind(c: str) -> int:
+    if c in " \t\n\v\f\r":
+        return SPACE
+    if c.isspace():
+        return UNCOMMON
+    return {"L": LETTER, "N": NUMBER}.get(unicodedata.category(c)[0], OTHER)
+
+
+# Kinds of ASCII and other Latin characters, which have at most two bytes: by their first byte or by both.
+ONE_BYTE = np.array([_kind(chr(i)) for i in range(128)] + [UNCOMMON] * 128, np.uint8)
+TWO_BYTES = np.array([_kind(chr(i)) if 128 <= i < 0x250 else UNCOMMON for i in range(0x800)], np.uint8)
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -30,13 +41,55 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f if line.strip())}
 
 
-def split(text: str) -> list[str]:
-    """The words that are encoded separately; together they are the text."""
-    return (SPLIT if UNCOMMON.search(text) else COMMON_SPLIT).findall(text)
+def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words that are encoded separately, end to end, and the number of words of each text.
 
-
-def _texts(rows: pa.RecordBatch) -> list[str]:
-    return [t or "" for t in rows.column("text").to_pylist()]
+    The split pattern's matches cover a text without gaps. For Latin texts their
+    starts follow from the kinds of neighbouring characters; texts with any other
+    character go through the pattern itself.
+    """
+    data, offsets = text_bytes(texts)
+    kind = ONE_BYTE[data]
+    lead = np.flatnonzero((data[:-1] >= 0xC2) & (data[:-1] < 0xCA))
+    kind[lead] = kind[lead + 1] = TWO_BYTES[(data[lead].astype(np.int64) & 0x1F) << 6 | (data[lead + 1] & 0x3F)]
+    first = np.zeros(len(data) + 1, bool)
+    first[offsets] = True
+    first = first[:-1]
+    space = kind == SPACE
+    start = first.copy()
+    start[1:] |= (kind[1:] != kind[:-1]) & (data[:-1] != 32)
+    start[1:] |= space[1:] & ~space[:-1]
+    start[:-1] |= space[:-1] & ~space[1:] & ~first[1:]  # the last white space before a word stands alone or joins it
+    # English contractions, where the apostrophe starts a word.
+    quote = np.flatnonzero((data == 39) & start)
+    ends = offsets[np.searchsorted(offsets, quote, "right")] if len(quote) else quote
+    at = np.concatenate([data, np.zeros(2, np.uint8)])
+    one, two = at[quote + 1], at[quote + 2]
+    size = np.where(np.isin(one, list(b"stmd")), 2, np.where(((one == 114) | (one == 118)) & (two == 101) | (one == 108) & (two == 108), 3, 0))
+    cut = (size > 0) & (quote + size <= ends)
+    quote, size, ends = quote[cut], size[cut], ends[cut]
+    start[quote + 1] = False
+    more = quote[quote + size < ends] + size[quote + size < ends]
+    start[more] |= kind[more] == LETTER
+    for i in np.unique(np.searchsorted(offsets, np.flatnonzero(kind == UNCOMMON), "right") - 1):
+        a, b = offsets[i], offsets[i + 1]
+        sizes = [len(w.encode()) for w in SPLIT.findall(data[a:b].tobytes().decode())]
+        start[a:b] = False
+        start[a + np.cumsum([0, *sizes[:-1]])] = True
+    starts = np.flatnonzero(start)
+    words = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)])
+    return words, np.diff(np.searchsorted(starts, offsets))
+
+
+def _numbered(parts: Iterator[tuple[int, int, pa.RecordBatch]]) -> tuple[list, pa.Array, list[np.ndarray]]:
+    """A chunk's (piece, ids, words of each text), its distinct words, and each piece's words as numbers of these."""
+    about, words = [], []
+    for _, piece, part in parts:
+        found, counts = split(part.column("text"))
+        about.append((piece, part.column("doc_id"), counts))
+        words.append(found)
+    coded = pa.chunked_array(words).dictionary_encode().unify_dictionaries()
+    return about, coded.chunk(0).dictionary, [c.indices.to_numpy() for c in coded.chunks]
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -52,90 +105,71 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], *, doc_id: str = "doc_id",
     spark = docs.sparkSession
     table = spark.sparkContext.broadcast(ranks)  # as large as the vocabulary
 
+    width = np.dtype("<u2" if max(ranks.values(), default=0) < 1 << 16 else "<u4")
+
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, parts in groupby(pieces(batches, CHUNK_BYTES), key=lambda p: p[0]):
-            seen: dict[str, None] = {}
-            for _, _, part in parts:
-                for t in _texts(part):
-                    seen.update(dict.fromkeys(split(t)))
-            found = pa.array(seen, pa.string())
+            _, found, _ = _numbered(parts)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), chunk)), pa.array(np.arange(len(found), dtype=np.int32)), found], ["chunk", "number", "word"])
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, parts in groupby(pieces(batches, CHUNK_BYTES), key=lambda p: p[0]):
-            seen: dict[str, int] = {}
-            for _, piece, part in parts:
-                found = []
-                for t in _texts(part):
-                    w = split(t)
-                    for x in dict.fromkeys(w):
-                        if x not in seen:
-                            seen[x] = len(seen)
-                    found.append(np.fromiter(map(seen.__getitem__, w), np.uint32, len(w)))
+            about, _, numbers = _numbered(parts)
+            for (piece, ids, counts), found in zip(about, numbers):
                 # The four bytes of the numbers lie in planes: the higher ones are nearly constant.
-                planes = np.concatenate(found).view(np.uint8).reshape(-1, 4).T.tobytes()
-                yield packed(part.column("doc_id"), np.array([len(f) for f in found]), planes, chunk, piece)
+                yield packed(ids, counts, found.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), chunk, piece)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One pattern that takes a whole string: the words are split already.
         coder = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=table.value, special_tokens={})
-        last, last_ids = None, []
+        last, last_ids = None, b""
         for b in batches:
-            ids, sizes = [], []
+            ids = []
             for w in b.column("word").to_pylist():
                 if w != last:
-                    last, last_ids = w, coder.encode_ordinary(w)
-                ids += last_ids
-                sizes.append(len(last_ids))
-            ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([b.column("chunk"), b.column("number"), pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))], ["chunk", "number", "ids"])
+                    last, last_ids = w, np.array(coder.encode_ordinary(w), width).tobytes()
+                ids.append(last_ids)
+            yield pa.RecordBatch.from_arrays([b.column("chunk"), b.column("number"), pa.array(ids, pa.binary())], ["chunk", "number", "ids"])
 
     def assemble(texts: pa.Table, known: pa.Table) -> pa.Table:
         number = known.column("number").to_numpy()
-        lists = known.column("ids").combine_chunks()
-        values = lists.flatten().to_numpy()
-        sizes, starts = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
-        if len(number) and number.max() >= len(number):
+        order = np.argsort(number)
+        if (number[order] != np.arange(len(number))).any():
             raise RuntimeError("the documents changed between two reads; store them first")
-        length = np.diff(lists.offsets.to_numpy())
-        sizes[number], starts[number] = length, np.cumsum(length) - length
+        lists = known.column("ids").combine_chunks().take(pa.array(order)) if len(number) else pa.array([], pa.binary())
         out = []
         for _, ids, counts, data in unpacked(texts):
-            at = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-            tokens = values[ragged(starts[at], sizes[at])]
-            total = np.concatenate([[0], np.cumsum(sizes[at])])
-            ends = total[np.concatenate([[0], np.cumsum(counts)])]
-            out.append(pa.table({"doc_id": ids, "ids": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(tokens))}))
+            at = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+            found, ends = text_bytes(lists.take(pa.array(at)))
+            ends = ends[np.concatenate([[0], np.cumsum(counts)])] // width.itemsize
+            out.append(pa.table({"doc_id": ids, "ids": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found.view(width).astype(np.int32)))}))
         return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], texts.schema.field("ids").type.value_type), "ids": pa.array([], pa.list_(pa.int32()))})
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     distinct = rows.mapInArrow(words, "chunk long, number int, word string")
-    known = distinct.repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "chunk long, number int, ids array<int>")
+    known = distinct.repartition("word").sortWithinPartitions("word").mapInArrow(encoded, "chunk long, number int, ids binary")
     texts = rows.mapInArrow(positions, packed_schema(rows))
     return texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(assemble, f"doc_id {kind}, ids array<int>")
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], *, ids: str = "ids") -> DataFrame:
     """``tokens`` with ``bytes``: the bytes of its ids, looked up in the table of the vocabulary. Null ids decode to nothing."""
-    size = max(ranks.values(), default=-1) + 1
-    parts = [b""] * size
+    parts = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         parts[rank] = token
-    lengths = np.array([len(p) for p in parts], np.int64)
-    shared = tokens.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(parts), np.uint8), np.cumsum(lengths) - lengths, lengths))
+    shared = tokens.sparkSession.sparkContext.broadcast(parts)  # as large as the vocabulary
     names = [c for c in tokens.columns if c != "bytes"]
 
     def lookup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, starts, lengths = shared.value
+        table = pa.array(shared.value, pa.large_binary())
         for b in batches:
             for i in range(0, len(b), 1024):
                 part = b.slice(i, 1024)
-                lists = part.column(ids).fill_null([]) if part.column(ids).null_count else part.column(ids)
-                at = lists.flatten().to_numpy()
-                found = values[ragged(starts[at], lengths[at])]
-                counts = np.concatenate([[0], np.cumsum(np.diff(lists.offsets.to_numpy()))])
-                ends = np.concatenate([[0], np.cumsum(lengths[at])])[counts]
-                out = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(found)]).cast(pa.binary())
+                lists = part.column(ids)
+                found, ends = text_bytes(table.take(lists.flatten()))
+                sizes = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy()
+                ends = ends[np.concatenate([[0], np.cumsum(sizes)])]
+                out = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(found))]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([*[part.column(n) for n in names], out], [*names, "bytes"])
 
     schema = tokens.select(*names).schema.add("bytes", "binary")

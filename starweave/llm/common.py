@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,9 +81,9 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total, dtype=np.int64) + np.repeat(starts - (ends - lengths), lengths)
 
 
-def text_bytes(texts) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of an Arrow string column, end to end, and the offset of each text; null texts are empty."""
-    texts = texts.fill_null("")
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of an Arrow string or binary column, end to end, and the offset of each value; null values are empty."""
+    texts = texts.fill_null("" if pa.types.is_string(texts.type) else b"") if texts.null_count else texts
     wide = "large" in str(texts.type)
     offsets = np.frombuffer(texts.buffers()[1], np.int64 if wide else np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = texts.buffers()[2]
