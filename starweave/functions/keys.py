@@ -34,17 +34,17 @@ def sequence_number(
     rows = stored(spread.sortWithinPartitions(*order).withColumn(_AT, F.monotonically_increasing_id()), "numbered")
 
     # monotonically_increasing_id() holds the partition above its lower 33 bits and the row's position in them.
-    part = F.shiftright(_AT, 33).alias("__part")
-    counts = rows.groupBy(part, *[F.col(g).alias("__group") for g in group]).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(_AT).alias("__first"))
-    before = Window.partitionBy(*["__group" for _ in group]).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.withColumn("__start", F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first") + 1)
-    same = part == F.col("__part")
+    part = F.shiftright(_AT, 33).alias("__seq_part")
+    counts = rows.groupBy(part, *[F.col(g).alias("__seq_group") for g in group]).agg(
+        F.count(F.lit(1)).alias("__seq_n"), F.min(_AT).alias("__seq_first"))
+    before = Window.partitionBy(*["__seq_group" for _ in group]).orderBy("__seq_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.withColumn("__seq_start", F.coalesce(F.sum("__seq_n").over(before), F.lit(0)) - F.col("__seq_first") + 1)
+    same = part == F.col("__seq_part")
     for g in group:
-        same = same & F.col(g).eqNullSafe(F.col("__group"))
+        same = same & F.col(g).eqNullSafe(F.col("__seq_group"))
     # At most one row for each partition and group.
-    numbered = rows.join(F.broadcast(starts), same).withColumn(name, (F.col(_AT) + F.col("__start")).cast("long"))
-    return numbered.drop(_AT, "__part", "__group", "__n", "__first", "__start")
+    numbered = rows.join(F.broadcast(starts), same).withColumn(name, (F.col(_AT) + F.col("__seq_start")).cast("long"))
+    return numbered.select(*[c for c in df.columns if c != name], name)
 
 
 def prefixed_key(prefix: str | Column, number: str | Column) -> Column:

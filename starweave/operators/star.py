@@ -24,7 +24,7 @@ def _all_set(cols: list[str]):
     return cond
 
 
-def line_facts(lines: DataFrame) -> DataFrame:
+def line_facts(lines: DataFrame, *columns: str) -> DataFrame:
     """The label and measure columns of the wide fact, without its generated ids.
 
     A line's city node exists exactly when its whole geography path is set,
@@ -32,18 +32,13 @@ def line_facts(lines: DataFrame) -> DataFrame:
     ``address_parent`` are the line's own city and state; likewise the product
     leaf's label is the product name and its parent the sub-category.  The
     reports and marts need only these columns, so they read this projection
-    instead of paying for the fact's key lookups and numbering.
+    instead of paying for the fact's key lookups and numbering. With
+    ``columns`` only these and the line's id are shuffled to remove copies.
     """
-    dl = distinct_lines(
-        lines.select(
-            "row_id", "order_id", "order_date", "customer_id", "sales", "quantity",
-            *GEO_COLUMNS, *PRODUCT_COLUMNS,
-        )
-    )
     geo = _all_set(GEO_COLUMNS)
     prod = _all_set(PRODUCT_COLUMNS)
-    return dl.select(
-        F.col("row_id").alias("line_id"),
+    facts = lines.select(
+        "row_id",
         "order_id",
         "order_date",
         "customer_id",
@@ -54,6 +49,7 @@ def line_facts(lines: DataFrame) -> DataFrame:
         "quantity",
         "sales",
     )
+    return distinct_lines(facts.select("row_id", *columns) if columns else facts).withColumnRenamed("row_id", "line_id")
 
 
 def _leaf_lookup(edges: DataFrame, path_cols: list[str], leaf_cols: dict[str, str]) -> DataFrame:

@@ -56,11 +56,10 @@ def upsert_late_lines(store: TableStore, late: DataFrame) -> DataFrame:
     """Merge late lines into the stored landing table as a new version.
 
     Re-running with the same late rows gives the same table, since the
-    winner per row id depends only on the set of versions.
+    winner per row id depends only on the set of versions: the stored lines
+    keep their arrival, so an older correction merged later does not win.
     """
-    current = store.read("landing").select(*LANDING_COLUMNS)
-    merged = L.merge_late_lines(current, late).select(*LANDING_COLUMNS)
-    return store.publish("landing", merged, key=["row_id"])
+    return store.publish("landing", L.merge_late_lines(store.read("landing"), late), key=["row_id"])
 
 
 # ---------------------------------------------------------------- normalisation
@@ -171,9 +170,7 @@ def build_fact(store: TableStore, landing: DataFrame, tag: str | None = None) ->
     fact = S.fact_orders(keyed, store.read("customer_personal_info"))
     if tag is not None and store.tag("fact_orders") == tag:
         return store.read("fact_orders")
-    written = store.publish("fact_orders", fact, key=["row_id"], tag=tag)
-    check_fact(written, landing)
-    return written
+    return store.publish("fact_orders", fact, key=["row_id"], tag=tag, check=lambda written: check_fact(written, landing))
 
 
 def star_build(spark: SparkSession, store: TableStore, landing: DataFrame, as_of: str = DEFAULT_AS_OF, tag: str | None = None) -> DataFrame:
@@ -191,8 +188,8 @@ def star_build(spark: SparkSession, store: TableStore, landing: DataFrame, as_of
     _step(store, "key_map", tag, lambda: S.key_map(keyed))
     _step(store, "prefact_orders", tag, lambda: S.prefact_orders(keyed), key=["row_id"])
     if not (tag is not None and store.tag("fact_orders") == tag):
-        written = store.publish("fact_orders", S.fact_orders(keyed, store.read("customer_personal_info")), key=["row_id"], tag=tag)
-        check_fact(written, landing)
+        store.publish("fact_orders", S.fact_orders(keyed, store.read("customer_personal_info")), key=["row_id"], tag=tag,
+                      check=lambda written: check_fact(written, landing))
     return _counts(spark, store, STAR_TABLES)
 
 

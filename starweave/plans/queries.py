@@ -29,8 +29,11 @@ def landing_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    passed, _ = L.conform_landing(L.landing_lines(spark, tables_dir))
-    return passed
+    """Store the conformed landing table, and the failing rows with their reasons beside it."""
+    passed, failed = L.conform_landing(L.landing_lines(spark, tables_dir))
+    store = _store(spark, "landing-conform")
+    store.publish("landing_quarantine", failed)
+    return store.publish("landing_conformed", passed)
 
 
 def landing_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,11 +41,15 @@ def landing_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_lines_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.append_by_name(L.landing_lines(spark, tables_dir), L.read_table(spark, tables_dir, "late_lines"))
+    """Store the landing table with the late lines appended; a missing column fails before anything is written."""
+    lines = L.append_by_name(L.landing_lines(spark, tables_dir), L.read_table(spark, tables_dir, "late_lines"))
+    return _store(spark, "landing-append").publish("landing", lines)
 
 
 def late_lines_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.merge_late_lines(L.landing_lines(spark, tables_dir), L.read_table(spark, tables_dir, "late_lines"))
+    """Store the landing table with the latest arrival of each line."""
+    lines = L.merge_late_lines(L.landing_lines(spark, tables_dir), L.read_table(spark, tables_dir, "late_lines"))
+    return _store(spark, "landing-upsert").publish("landing", lines, key=["row_id"])
 
 
 # ---------------------------------------------------------------- entities
@@ -74,28 +81,31 @@ def entity_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_facts(L.landing_lines(spark, tables_dir))
+SALES_COLUMNS = ["order_date", "address_parent", "sales"]
+
+
+def _facts(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    return line_facts(L.landing_lines(spark, tables_dir), *columns)
 
 
 def report_sales_by_month_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sales_by_month_location(_facts(spark, tables_dir))
+    return reports.sales_by_month_location(_facts(spark, tables_dir, *SALES_COLUMNS))
 
 
 def report_sales_by_month_location_loose(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sales_by_location_first_month(_facts(spark, tables_dir))
+    return reports.sales_by_location_first_month(_facts(spark, tables_dir, *SALES_COLUMNS))
 
 
 def report_top_locations_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_locations_per_month(_facts(spark, tables_dir), k=3)
+    return reports.top_locations_per_month(_facts(spark, tables_dir, *SALES_COLUMNS), k=3)
 
 
 def report_top_locations_per_month_loose(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_locations_per_month_loose(_facts(spark, tables_dir), k=3)
+    return reports.top_locations_per_month_loose(_facts(spark, tables_dir, *SALES_COLUMNS), k=3)
 
 
 def report_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_locations(_facts(spark, tables_dir), k=10, lo=1, hi=12)
+    return reports.top_locations(_facts(spark, tables_dir, *SALES_COLUMNS), k=10, lo=1, hi=12)
 
 
 def report_addresses_in_market(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,11 +115,11 @@ def report_addresses_in_market(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- marts
 
 def mart_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.mart_sales(_facts(spark, tables_dir))
+    return marts.mart_sales(_facts(spark, tables_dir, "order_date", "sales"))
 
 
 def mart_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.mart_products(_facts(spark, tables_dir))
+    return marts.mart_products(_facts(spark, tables_dir, "product_parent", "quantity"))
 
 
 def mart_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,19 +329,25 @@ def versioned_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scd2_product_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the product versions after all changes, and the changes that can't apply beside them."""
     w = Warehouse(spark, tables_dir)
-    return V.scd2_product_change(V.versioned_products(w.lines, w.as_of), w.table("product_updates"))
+    store = _store(spark, "product-change")
+    good, bad = V.product_change_rows(w.table("product_updates"))
+    store.publish("product_updates_quarantine", bad.withColumn("reason", F.lit("null product_id or product_name")))
+    return store.publish("product_description_periodic", V.scd2_product_change(V.versioned_products(w.lines, w.as_of), good))
 
 
 def scd2_customer_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
-    return V.scd2_customer_change(w.customer_versions, w.table("customer_updates"))
+    changed = V.scd2_customer_change(w.customer_versions, w.table("customer_updates"))
+    return _store(spark, "customer-change").publish("customer_personal_info_periodic", changed)
 
 
 def scd2_order_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
     versions = V.versioned_orders(normalize.build_order_lines(w.lines, w.addresses), w.as_of)
-    return V.scd2_order_change(versions, w.table("order_updates"), w.addresses)
+    changed = V.scd2_order_change(versions, w.table("order_updates"), w.addresses)
+    return _store(spark, "order-change").publish("product_orders_periodic", changed)
 
 
 def version_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # latest log row per table, as committed by this writer or first read
+        # latest log row of the tables that this object writes; others may change at any time
         self._latest: dict = {}
 
     def _log_path(self, name: str) -> str:
@@ -66,8 +67,6 @@ class TableStore:
         log = self.log(name)
         rows = log.orderBy(F.col("version").desc()).limit(1).collect() if log is not None else []
         row = rows[0].asDict() if rows else None
-        if row is not None:
-            self._latest[name] = row
         return row
 
     def exists(self, name: str) -> bool:
@@ -95,11 +94,13 @@ class TableStore:
         tag: str | None = None,
         files: int | None = None,
         sort_by: list[str] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and commit it.
 
         With ``key`` the written rows are checked for null or repeated keys
         first; a violation raises ``KeyViolation`` and nothing is committed.
+        ``check`` sees the written rows too and may raise for the same effect.
         ``files`` bounds the number of data files (range-partitioned on
         ``sort_by`` when given) and ``sort_by`` sorts rows inside each file.
         Returns the committed table.
@@ -118,6 +119,8 @@ class TableStore:
             bad = key_violations(written, key).limit(5).collect()
             if bad:
                 raise KeyViolation(f"{name}: key {key} violated, e.g. {[r.asDict() for r in bad]}")
+        if check:
+            check(written)
         n = written.count()
         entry = [(version, path, tag, n, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(name))

@@ -15,8 +15,6 @@ per split), and each line adds its position inside the split.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +27,6 @@ _BOM = "﻿"
 CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0001", "emptyValue": "", "mode": "PERMISSIVE"}
 
 
-def header_name(column: str) -> str:
-    """Normalised header label: lower case, spaces and hyphens read as underscores."""
-    return re.sub(r"[ \-]", "_", column.strip().lower())
-
-
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path).select(
         "value",
@@ -44,14 +37,13 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("mid").alias("first_mid"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file", "block", "first_mid", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    # one row per input split: a bounded broadcast
-    j = raw.join(F.broadcast(offsets), ["file", "block"])
+    j = raw.join(offsets, ["file", "block"])
     return j.select("file", (F.col("offset") + F.col("mid") - F.col("first_mid") + 1).alias("line"), "value")
 
 
 def _field_count(value) -> "F.Column":
     """Number of fields of a CSV line: commas outside quoted sections, plus one."""
-    return F.size(F.split(F.regexp_replace(value, '"([^"]|"")*"', ""), ","))
+    return F.size(F.split(F.regexp_replace(value, '"[^"]*"', ""), ","))
 
 
 def load_landing_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:

@@ -140,7 +140,8 @@ def merge_late_lines(landing: DataFrame, late: DataFrame) -> DataFrame:
     ``max_by`` is a partial aggregate, so each task reduces its own rows before
     the shuffle and a hot row id costs no more than any other.
     """
-    base = landing.select(*LANDING_COLUMNS, F.lit(None).cast("timestamp").alias("arrived_at"))
+    arrived = F.col("arrived_at") if "arrived_at" in landing.columns else F.lit(None).cast("timestamp").alias("arrived_at")
+    base = landing.select(*LANDING_COLUMNS, arrived)
     both = base.unionByName(late.select(*LANDING_COLUMNS, "arrived_at"))
     payload = F.struct(*[F.col(c) for c in LANDING_COLUMNS if c != "row_id"], F.col("arrived_at"))
     merged = both.groupBy("row_id").agg(F.max_by(payload, upsert_order(F.col("arrived_at"))).alias("w"))

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from starweave.functions.keys import sequence_number
@@ -10,7 +11,10 @@ from starweave.operators import calendar as C
 from starweave.operators import hierarchy as H
 from starweave.operators import marts, reports
 from starweave.operators.star import line_facts
+from starweave.plans import jobs, queries
+from starweave.plans.storage import TableStore
 from starweave.schema import LANDING_SCHEMA
+from starweave.session import new_work_dir
 
 
 def test_keys_do_not_depend_on_partitioning(spark):
@@ -125,3 +129,39 @@ def test_sampled_boundaries_on_composite_keys(spark):
     b = sorted((r.level, r.label, r.n) for r in whole.collect())
     assert a == b
     assert sorted(n for lv, _, n in a if lv == 0) == list(range(1, 301))
+
+
+def test_numbers_start_with_nulls_at_every_size(spark):
+    df = spark.createDataFrame([(None,), *[(i,) for i in range(29)]], "k int")
+    for buckets in (1, 4):
+        found = {r.k: r.n for r in sequence_number(df, ["k"], "n", buckets=buckets).collect()}
+        assert found[None] == 1 and found[0] == 2 and found[28] == 30
+
+
+def test_sales_mart_shuffles_only_what_it_needs(spark, sf001, capsys):
+    queries.mart_sales(spark, sf001).explain()
+    first = next(x for x in capsys.readouterr().out.splitlines()[::-1] if "hashpartitioning(row_id" in x)
+    assert "product_name" not in first and "city" not in first
+
+
+def test_older_correction_merged_later_does_not_win(spark):
+    store = TableStore(spark, new_work_dir(spark, "late"))
+    line = _geo(1, "c", "S", sales=Decimal("9"))
+    store.publish("landing", _lines(spark, [line]))
+    # made-up corrections of one line, the later arrival merged first
+    for day, sales in ((dt.datetime(2017, 3, 1), "3"), (dt.datetime(2017, 1, 1), "5")):
+        late = _lines(spark, [_geo(1, "c", "S", sales=Decimal(sales))]).withColumn("arrived_at", F.lit(day))
+        jobs.upsert_late_lines(store, late)
+    assert [r.sales for r in store.read("landing").collect()] == [Decimal("3.00")]
+
+
+def test_failed_check_keeps_the_old_version(spark):
+    store = TableStore(spark, new_work_dir(spark, "check"))
+    store.publish("t", spark.range(3))
+
+    def refuse(written):
+        raise ValueError("refused")
+
+    with pytest.raises(ValueError, match="refused"):
+        store.publish("t", spark.range(5), check=refuse)
+    assert TableStore(spark, store.root).read("t").count() == 3
