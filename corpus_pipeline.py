@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """(``doc_id``, ``n_tokens``, ``ids``, ``text``) with the text as decoded from the ids."""
     ranks = byte_pairs.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    tokens = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    tokens = byte_pairs.decode(byte_pairs.encode(docs, ranks, chunk_bytes=12 << 20), ranks)
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("bytes").cast("string").alias("text"))
 
 

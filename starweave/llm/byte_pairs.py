@@ -92,14 +92,16 @@ def _numbered(parts: Iterator[tuple[int, int, pa.RecordBatch]]) -> tuple[list, p
     return about, coded.chunk(0).dictionary, [c.indices.to_numpy() for c in coded.chunks]
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: dict[bytes, int], *, doc_id: str = "doc_id", text: str = "text",
+           chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """(``doc_id``, ``ids``): the token ids of each whole text, without special tokens.
 
     The distinct words of each chunk of documents are shuffled by word, so that
     each distinct word of the corpus is encoded in one place and once. The ids
     return to the chunk and are put together by the positions at which the chunk's
     documents hold each word. Null and empty texts have no ids; repeated rows stay.
-    ``docs`` must be a stored table.
+    ``docs`` must be a stored table. Smaller chunks need less memory in a task and
+    shuffle more words.
     """
     rows = placed(docs, doc_id, text)
     spark = docs.sparkSession
@@ -108,16 +110,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], *, doc_id: str = "doc_id",
     width = np.dtype("<u2" if max(ranks.values(), default=0) < 1 << 16 else "<u4")
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, parts in groupby(pieces(batches, CHUNK_BYTES), key=lambda p: p[0]):
-            _, found, _ = _numbered(parts)
+        for chunk, parts in groupby(pieces(batches, chunk_bytes), key=lambda p: p[0]):
+            found = pa.chunked_array([split(part.column("text"))[0] for _, _, part in parts]).unique()
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), chunk)), pa.array(np.arange(len(found), dtype=np.int32)), found], ["chunk", "number", "word"])
+            del found
+            pa.default_memory_pool().release_unused()
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, parts in groupby(pieces(batches, CHUNK_BYTES), key=lambda p: p[0]):
+        for chunk, parts in groupby(pieces(batches, chunk_bytes), key=lambda p: p[0]):
             about, _, numbers = _numbered(parts)
             for (piece, ids, counts), found in zip(about, numbers):
                 # The four bytes of the numbers lie in planes: the higher ones are nearly constant.
                 yield packed(ids, counts, found.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), chunk, piece)
+            del about, numbers, found
+            pa.default_memory_pool().release_unused()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One pattern that takes a whole string: the words are split already.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starweave.llm.common import ragged, text_bytes, training_documents
 
 PASSAGE_BYTES = 512
-PASSAGES_AT_ONCE = 4096
+PASSAGES_AT_ONCE = 1024
 HIDDEN, ATTENTION = 24, 12
 # Each byte belongs to the first class that lists it; letters outside ASCII are the last class.
 CLASSES = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\t\n\v\f\r", b".", b",;:", b"!?", b"|", b"#*$%&@~^_+=", b"()[]{}<>\"'`/\\-"]
