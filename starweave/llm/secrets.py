@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,8 +17,10 @@ KINDS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
-    "generic": (r"(?=[A-Za-z0-9+/_=-]{20})(?=[^0-9\s]*[0-9])(?=[^A-Z\s]*[A-Z])(?=[^a-z\s]*[a-z])[A-Za-z0-9+/_=-]+", 0, 20),
+    "generic": (r"[A-Za-z0-9+/_=-]{20,}", 0, 20),
 }
+# A generic value mixes all of these.
+MIXED = [re.compile(p) for p in ("[0-9]", "[A-Z]", "[a-z]")]
 EXAMPLE_OWNERS = 3
 _SPAN = "kind string, rank int, start int, end int, value_start int, value string"
 
@@ -26,11 +29,15 @@ def spans_in(text: str) -> Iterator[tuple]:
     """(kind, rank, start, end, value start, value) in code points. Generic spans that meet another kind's are left out."""
     taken: list[tuple[int, int]] = []
     for rank, (kind, (pattern, group, least)) in enumerate(KINDS.items()):
+        if kind == "generic":
+            starts, ends = sorted(a for a, _ in taken), sorted(b for _, b in taken)
         for m in re.finditer(pattern, text):
             if m.end(group) - m.start(group) < least:
                 continue
-            if kind == "generic" and any(m.start() < b and a < m.end() for a, b in taken):
-                continue
+            if kind == "generic":
+                # Another span meets this one unless all that start before its end have also ended before its start.
+                if bisect_left(starts, m.end()) > bisect_right(ends, m.start()) or not all(p.search(m.group()) for p in MIXED):
+                    continue
             taken.append(m.span())
             yield kind, rank, m.start(), m.end(), m.start(group), m.group(group)
 
