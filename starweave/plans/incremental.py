@@ -41,7 +41,8 @@ class BatchedLoad:
         bounds = source.agg(F.percentile_approx("row_id", ps, 10000).alias("b")).first()["b"] or []
         bounds = sorted(set(bounds))
         rows = [(i, int(b)) for i, b in enumerate(bounds)]
-        self.spark.createDataFrame(rows, "i int, bound long").coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_plan")
+        # One file, moved into place when complete; what a stopped run left beside it is never read.
+        self.spark.createDataFrame(rows, "i int, bound long").coalesce(1).write.mode("append").parquet(f"{self.root}/_plan")
         return [b for _, b in rows]
 
     def committed(self) -> dict[int, str]:

@@ -28,9 +28,9 @@ MART_NAMES = {"sales": "sales_mv", "products": "products_mv", "customers": "cust
 
 
 def build_tag(lines: DataFrame, as_of: str, extra: str = "") -> str:
-    """Identity of one build: its input files and parameters."""
-    files = "|".join(sorted(lines.inputFiles()))
-    return hashlib.sha1(f"{files}|{as_of}|{extra}".encode()).hexdigest()[:16]
+    """Identity of one build: its rows, in any order and from any files, and its parameters."""
+    rows = lines.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{rows[0]}|{rows[1]}|{as_of}|{extra}".encode()).hexdigest()[:16]
 
 
 def _counts(spark: SparkSession, store: TableStore, names: list[str]) -> DataFrame:
@@ -106,10 +106,20 @@ def apply_product_changes(store: TableStore, updates: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- hierarchies and calendar
 
-def build_hierarchies(store: TableStore, lines: DataFrame, as_of: str = DEFAULT_AS_OF, tag: str | None = None) -> None:
-    """Store both trees (with their internal label paths) and their bridge tables."""
+def build_trees(store: TableStore, lines: DataFrame, tag: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store the geography and product trees with their label paths, which is all that the fact needs."""
     geo = _step(store, "geo_edges", tag, lambda: H.tree_edges(H.tree_nodes(lines, H.GEOGRAPHY)), key=["node_id"])
     prod = _step(store, "product_edges", tag, lambda: H.tree_edges(H.tree_nodes(lines, H.PRODUCT)), key=["node_id"])
+    return geo, prod
+
+
+def build_hierarchies(store: TableStore, lines: DataFrame, as_of: str = DEFAULT_AS_OF, tag: str | None = None) -> None:
+    """Store both trees, their hierarchy tables and their bridge tables.
+
+    A refresh of the fact stores the trees only. Run this after it, before roll-ups
+    through the stored bridges: new places and products change the node ids.
+    """
+    geo, prod = build_trees(store, lines, tag)
     _step(store, "shipment_address_ht", tag, lambda: H.geo_hierarchy(geo, as_of), key=["address_id"])
     _step(store, "product_description_ht", tag, lambda: H.product_hierarchy(prod, as_of), key=["product_id"])
     gd = H.hierarchy_depth(geo).first()["depth"]
@@ -262,7 +272,7 @@ def rebuild_fact_after_merge(store: TableStore, late: DataFrame) -> DataFrame:
     """Merge late lines into the stored landing and rebuild what the fact depends on."""
     landing = upsert_late_lines(store, late)
     store.publish("customer_personal_info", normalize.extract_customers(landing), key=["customer_id"])
-    build_hierarchies(store, landing)
+    build_trees(store, landing)
     return build_fact(store, landing)
 
 
@@ -280,10 +290,10 @@ def retract_and_refresh(store: TableStore, late: DataFrame, retractions: DataFra
 
 
 def fact_build_only(spark: SparkSession, store: TableStore, lines: DataFrame) -> DataFrame:
-    """Store the landing, customers and hierarchies, then the fact (no marts)."""
+    """Store the landing, customers and trees, then the fact (no bridges or marts)."""
     landing = store_landing(store, lines)
     store.publish("customer_personal_info", normalize.extract_customers(landing), key=["customer_id"])
-    build_hierarchies(store, landing)
+    build_trees(store, landing)
     return build_fact(store, landing)
 
 

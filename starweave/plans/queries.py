@@ -537,9 +537,8 @@ def late_lines_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starweave.streaming import feeds
 
     store = _store(spark, "late-stream")
-    feeds.late_lines_upsert_stream(store, _feed(spark, tables_dir, "late_lines"), f"{store.root}/_checkpoint")
-    overlay = store.read(feeds.OVERLAY) if store.exists(feeds.OVERLAY) else None
-    return feeds.merged_landing(L.landing_lines(spark, tables_dir), overlay)
+    return feeds.late_lines_upsert_stream(
+        store, L.landing_lines(spark, tables_dir), _feed(spark, tables_dir, "late_lines"), f"{store.root}/_checkpoint")
 
 
 def retractions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -584,22 +583,18 @@ def stream_mart_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starweave.streaming import feeds
 
     store = _store(spark, "mart-stream")
-    feeds.live_sums(
-        spark, store, L.landing_lines(spark, tables_dir), _feed(spark, tables_dir, "late_lines"),
-        f"{store.root}/_checkpoint", "month", feeds.publish_mart_sales(store),
-    )
-    return store.read("sales_mv")
+    return feeds.live_report(
+        store, L.landing_lines(spark, tables_dir), _feed(spark, tables_dir, "late_lines"),
+        f"{store.root}/_checkpoint", "sales_mv", feeds.mean_sales_by_month)
 
 
 def stream_top_locations_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starweave.streaming import feeds
 
     store = _store(spark, "report-stream")
-    feeds.live_sums(
-        spark, store, L.landing_lines(spark, tables_dir), _feed(spark, tables_dir, "late_lines"),
-        f"{store.root}/_checkpoint", "location", feeds.publish_top_locations(store),
-    )
-    return store.read("top_locations_per_month")
+    return feeds.live_report(
+        store, L.landing_lines(spark, tables_dir), _feed(spark, tables_dir, "late_lines"),
+        f"{store.root}/_checkpoint", "top_locations_per_month", feeds.top_locations, by_location=True)
 
 
 def landing_incremental_restart(spark: SparkSession, tables_dir: str) -> DataFrame:

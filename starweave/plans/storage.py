@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,3 +127,47 @@ class TableStore:
         self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(name))
         self._latest[name] = dict(zip(LOG_SCHEMA.fieldNames(), entry[0]))
         return self.spark.read.parquet(path)
+
+
+class BatchLog:
+    """A table that only grows: each batch is a folder of its own, committed by a row of a log.
+
+    A batch appended again under the same name changes nothing, and a write that
+    stopped halfway is never seen. After every ``compact_after`` batches their
+    folders are joined into one, so a read opens few files and no batch rewrites
+    the whole table. Only one writer is assumed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 50):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.compact_after = compact_after
+
+    def batches(self) -> dict[str, str]:
+        """The folder that holds each committed batch."""
+        try:
+            log = self.spark.read.schema("batch string, path string, version int").parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return {}
+        return {r["batch"]: r["path"] for r in log.orderBy("version").collect()}
+
+    def _commit(self, names: list[str], rows: DataFrame, version: int) -> None:
+        path = f"{self.root}/rows-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        entry = self.spark.createDataFrame([(n, path, version) for n in names], "batch string, path string, version int")
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+    def append(self, batch: str, rows: DataFrame) -> None:
+        known = self.batches()
+        if batch in known:
+            return
+        self._commit([batch], rows, 0)
+        shared = Counter(known.values())
+        single = [b for b, path in known.items() if shared[path] == 1]
+        if len(single) >= self.compact_after:
+            self._commit(single, self.spark.read.parquet(*[known[b] for b in single]), 1)
+
+    def read(self, without: str | None = None) -> DataFrame | None:
+        """All rows but those of the batch ``without``; None if there is no batch."""
+        paths = {path for batch, path in self.batches().items() if batch != without}
+        return self.spark.read.parquet(*sorted(paths)) if paths else None

@@ -1,65 +1,90 @@
-"""Streams give the batch result whatever the arrival order, batching and restarts."""
+"""Streams give the batch result whatever the arrival order, batching, stops and restarts."""
 
-import os
-import tempfile
+import datetime as dt
+from decimal import Decimal
 
-from pyspark.sql import Window
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starweave.operators import marts
 from starweave.operators.star import line_facts
-from starweave.plans.storage import TableStore
+from starweave.plans.storage import BatchLog, TableStore
+from starweave.session import new_work_dir
 from starweave.sources import landing as L
 from starweave.streaming import feeds
 from tests.conftest import canon, data_dir
+from tests.test_operators import _geo, _lines
 
 
-def _split_feed(spark, df, order_col, n, folder):
-    """Write ``df`` as n files, latest rows first, so arrival order is reversed."""
-    ranked = df.withColumn("__b", F.ntile(n).over(Window.orderBy(F.col(order_col).desc(), "row_id")))
-    paths = []
-    for b in range(1, n + 1):
-        p = os.path.join(folder, f"part-{b}")
-        ranked.filter(F.col("__b") == b).drop("__b").coalesce(1).write.parquet(p)
-        paths.append(p)
-    return paths
+def _late(spark, day, rows):
+    """Late lines (made up for the test) that arrived on one day of March."""
+    return _lines(spark, rows).withColumn("arrived_at", F.lit(dt.datetime(2017, 3, day)))
 
 
-def test_late_lines_stream_with_restart_matches_batch_merge(spark):
+def test_late_lines_in_reverse_order_with_restart(spark):
     d = data_dir("sf0.001")
-    lines = L.landing_lines(spark, d)
-    late = L.read_table(spark, d, "late_lines")
-    work = tempfile.mkdtemp(prefix="run-")
-    feed = os.path.join(work, "feed")
-    os.makedirs(feed)
-    staged = _split_feed(spark, late, "arrived_at", 3, os.path.join(work, "staged"))
-    store = TableStore(spark, os.path.join(work, "store"))
-    ckpt = os.path.join(work, "ckpt")
-    schema = late.schema
-    mart_store = TableStore(spark, os.path.join(work, "marts"))
-    mart_ckpt = os.path.join(work, "mart-ckpt")
-    # first run sees two files, the restart sees the third as well
-    for i, p in enumerate(staged):
-        for f in os.listdir(p):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(p, f), os.path.join(feed, f"{i}-{f}"))
-        if i == 0:
-            continue
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed)
-        feeds.late_lines_upsert_stream(store, stream, ckpt)
-        stream2 = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(feed)
-        feeds.live_sums(spark, mart_store, lines, stream2, mart_ckpt, "month", feeds.publish_mart_sales(mart_store))
-    got = feeds.merged_landing(lines, store.read(feeds.OVERLAY))
+    lines, late = L.landing_lines(spark, d), L.read_table(spark, d, "late_lines")
+    work = new_work_dir(spark, "late")
+    store, feed = TableStore(spark, f"{work}/store"), f"{work}/feed"
+    middle = late.agg(F.percentile_approx("arrived_at", 0.5)).first()[0]
+    for part in (F.col("arrived_at") > middle, F.col("arrived_at") <= middle):
+        late.where(part).coalesce(1).write.mode("append").parquet(feed)
+        got = feeds.late_lines_upsert_stream(store, lines, feeds.stream_table(spark, feed), f"{work}/late-checkpoint")
+        mart = feeds.live_report(store, lines, feeds.stream_table(spark, feed), f"{work}/mart-checkpoint", "sales_mv", feeds.mean_sales_by_month)
     want = L.merge_late_lines(lines, late)
     assert canon(got.collect()) == canon(want.collect())
-    batch_mart = marts.mart_sales(line_facts(want.select(*L.LANDING_COLUMNS)))
-    assert canon(mart_store.read("sales_mv").collect()) == canon(batch_mart.collect())
+    assert canon(mart.collect()) == canon(marts.mart_sales(line_facts(want.select(*L.LANDING_COLUMNS))).collect())
 
 
-def test_redelivered_batch_is_ignored(spark):
-    d = data_dir("sf0.001")
-    late = L.read_table(spark, d, "late_lines")
-    store = TableStore(spark, tempfile.mkdtemp(prefix="run-"))
-    store.publish(feeds.OVERLAY, feeds._merge_overlay(None, late), tag="batch-0")
-    assert feeds._already_applied(store, feeds.OVERLAY, 0)
-    assert not feeds._already_applied(store, feeds.OVERLAY, 1)
+@pytest.mark.parametrize("stop_at", ["late", "sums", "report"])
+def test_stop_between_writes_and_new_checkpoint(spark, monkeypatch, stop_at):
+    work = new_work_dir(spark, "stop")
+    store, feed = TableStore(spark, f"{work}/store"), f"{work}/feed"
+    lines = _lines(spark, [_geo(1, "c", "S", sales=Decimal("10")), _geo(2, "c", "S", sales=Decimal("20"))])
+    _late(spark, 2, [_geo(1, "c", "S", sales=Decimal("40"))]).coalesce(1).write.parquet(feed)
+
+    def run(checkpoint):
+        found = feeds.live_report(store, lines, feeds.stream_table(spark, feed), f"{work}/{checkpoint}", "mart", feeds.mean_sales_by_month)
+        return [tuple(r) for r in found.collect()]
+
+    append, publish = BatchLog.append, TableStore.publish
+
+    def broken_append(self, batch, rows):
+        append(self, batch, rows)
+        if batch != "base" and self.root.endswith(stop_at):
+            raise RuntimeError("stopped")
+
+    def broken_publish(self, name, df, **kw):
+        if stop_at == "report" and kw.get("tag") == "2":
+            raise RuntimeError("stopped")
+        return publish(self, name, df, **kw)
+
+    with monkeypatch.context() as m:
+        m.setattr(BatchLog, "append", broken_append)
+        m.setattr(TableStore, "publish", broken_publish)
+        with pytest.raises(StreamingQueryException):
+            run("first")
+    assert run("first") == [("January", 30.0)]
+    # An older correction changes nothing; a new checkpoint reads the whole feed again.
+    _late(spark, 1, [_geo(1, "c", "S", sales=Decimal("90")), _geo(3, "c", "S", sales=None)]).coalesce(1).write.mode("append").parquet(feed)
+    assert run("second") == [("January", 30.0)]
+
+
+def test_empty_feed_and_groups_without_sales(spark):
+    work = new_work_dir(spark, "empty")
+    store = TableStore(spark, f"{work}/store")
+    _late(spark, 1, []).write.parquet(f"{work}/feed")
+    lines = _lines(spark, [_geo(1, "c", "S", sales=None)])
+    found = feeds.live_report(store, lines, feeds.stream_table(spark, f"{work}/feed"), f"{work}/a", "mart", feeds.mean_sales_by_month)
+    assert [tuple(r) for r in found.collect()] == [("January", None)]
+    assert feeds.collect_feed(store, "log", feeds.stream_table(spark, f"{work}/feed"), f"{work}/b").count() == 0
+
+
+def test_log_joins_small_batches(spark):
+    log = BatchLog(spark, new_work_dir(spark, "log"), compact_after=3)
+    for i in range(8):
+        log.append(str(i), spark.range(i, i + 1))
+        log.append(str(i), spark.range(100, 101))
+    assert sorted(r.id for r in log.read().collect()) == list(range(8))
+    assert len(set(log.batches().values())) < 5
