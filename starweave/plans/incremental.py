@@ -1,12 +1,11 @@
 """Restartable batched load of the landing table.
 
-The input is cut into batches by ranges of row_id.  The boundaries come from
-one approximate-percentile aggregate and are stored the first time, so every
-restart uses the same batches.  Each batch is de-duplicated (copies share a
-row_id, so they fall into one batch) and written to its own attempt folder;
-only then is a commit row appended to the batch log.  Readers union the
-committed attempts only, so a half-written batch is never visible, and a
-restart skips every committed batch.
+The source is read once and set aside in batches by a hash of row_id; a row
+of the plan names the complete copy, which every restart uses.  Each batch is
+de-duplicated (copies share a row_id, so they fall into one batch) and written
+to its own attempt folder; only then is a commit row appended to the batch
+log.  Readers union the committed attempts only, so a half-written batch is
+never visible, and a restart skips every committed batch.
 """
 
 from __future__ import annotations
@@ -32,18 +31,18 @@ class BatchedLoad:
         except AnalysisException:
             return None
 
-    def plan(self, source: DataFrame) -> list:
-        """Batch boundaries on row_id, computed once and kept with the load."""
-        stored = self._read("_plan")
-        if stored is not None:
-            return [r["bound"] for r in stored.orderBy("i").collect()]
-        ps = [i / self.n_batches for i in range(1, self.n_batches)]
-        bounds = source.agg(F.percentile_approx("row_id", ps, 10000).alias("b")).first()["b"] or []
-        bounds = sorted(set(bounds))
-        rows = [(i, int(b)) for i, b in enumerate(bounds)]
-        # One file, moved into place when complete; what a stopped run left beside it is never read.
-        self.spark.createDataFrame(rows, "i int, bound long").coalesce(1).write.mode("append").parquet(f"{self.root}/_plan")
-        return [b for _, b in rows]
+    def plan(self, source: DataFrame) -> tuple[str, int]:
+        """Folder of the source's rows by batch and the number of batches, settled once and kept with the load."""
+        plan = self._read("_plan")
+        if plan is None:
+            path = f"{self.root}/source-{uuid.uuid4().hex[:8]}"
+            batch = F.pmod(F.xxhash64("row_id"), F.lit(self.n_batches)).cast("int")
+            source.select(*LANDING_COLUMNS, batch.alias("batch")).write.partitionBy("batch").parquet(path)
+            # One file, moved into place when complete; what a stopped run left beside it is never read.
+            self.spark.createDataFrame([(path, self.n_batches)], "path string, n int").coalesce(1).write.mode("append").parquet(f"{self.root}/_plan")
+            return path, self.n_batches
+        row = plan.first()
+        return row["path"], row["n"]
 
     def committed(self) -> dict[int, str]:
         log = self._read("_commits")
@@ -54,35 +53,22 @@ class BatchedLoad:
             out.setdefault(r["batch"], r["path"])
         return out
 
-    @staticmethod
-    def _batch_filter(bounds: list, b: int):
-        rid = F.col("row_id")
-        lo = bounds[b - 1] if b > 0 else None
-        hi = bounds[b] if b < len(bounds) else None
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (rid >= lo)
-        if hi is not None:
-            cond = cond & (rid < hi)
-        if b == 0:
-            cond = cond | rid.isNull()
-        return cond
-
     def run(self, source: DataFrame, stop_after: int | None = None) -> int:
         """Load every uncommitted batch; ``stop_after`` ends the run early (a planned stop).
 
         Returns the number of batches written by this run.
         """
-        bounds = self.plan(source)
+        rows, n_batches = self.plan(source)
+        schema = source.select(*LANDING_COLUMNS).schema.add("batch", "integer")
         done = self.committed()
         written = 0
-        for b in range(len(bounds) + 1):
+        for b in range(n_batches):
             if b in done:
                 continue
             if stop_after is not None and written >= stop_after:
                 break
             path = f"{self.root}/batch={b}/attempt-{uuid.uuid4().hex[:8]}"
-            source.filter(self._batch_filter(bounds, b)).select(*LANDING_COLUMNS).distinct().write.parquet(path)
+            self.spark.read.schema(schema).parquet(rows).filter(F.col("batch") == b).select(*LANDING_COLUMNS).distinct().write.parquet(path)
             self.spark.createDataFrame(
                 [(b, path)], "batch int, path string"
             ).withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")

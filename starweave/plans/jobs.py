@@ -23,6 +23,7 @@ from starweave.operators import versioning as V
 from starweave.plans.storage import TableStore
 from starweave.schema import DEFAULT_AS_OF, LANDING_COLUMNS
 from starweave.sources import landing as L
+from starweave.sources.csv_landing import load_landing_csv
 
 MART_NAMES = {"sales": "sales_mv", "products": "products_mv", "customers": "customers_mv"}
 
@@ -52,6 +53,13 @@ def store_landing(store: TableStore, lines: DataFrame, tag: str | None = None) -
     return _step(store, "landing", tag, lambda: L.dedupe_rows(lines.select(*LANDING_COLUMNS)), key=["row_id"])
 
 
+def load_csv_exports(store: TableStore, path: str) -> DataFrame:
+    """Publish the lines of CSV exports as the landing table, and those that do not parse as its quarantine."""
+    good, bad = load_landing_csv(store.spark, path)
+    store.publish("landing_quarantine", bad)
+    return store.publish("landing", good)
+
+
 def upsert_late_lines(store: TableStore, late: DataFrame) -> DataFrame:
     """Merge late lines into the stored landing table as a new version.
 

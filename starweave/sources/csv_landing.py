@@ -8,9 +8,9 @@ whole; a data line that does not parse (wrong number of fields, a value
 that does not convert to its type) is quarantined with file name, line
 number and reason, and is not loaded.
 
-Line numbers are computed without moving the text through one task: every
-input split is counted and numbered by an aggregate over the splits (one row
-per split), and each line adds its position inside the split.
+The text is read and parsed once, into a stored table that also keeps each
+line's place in its input split. Only rejected lines are numbered, from the
+number of lines in the splits before theirs.
 """
 
 from __future__ import annotations
@@ -20,54 +20,30 @@ from pyspark.sql import functions as F
 
 from starweave.functions.columns import clean_postal, round_money
 from starweave.schema import LANDING_FIELDS, LANDING_COLUMNS
+from starweave.session import stored
 
-_BOM = "﻿"
+# The 23 names in order, in either case, with a space, hyphen or underscore between words; a byte-order mark may come first.
+HEADER = "(?i)^\ufeff? *" + " *, *".join(c.replace("_", "[ _-]") for c in LANDING_COLUMNS) + " *$"
 # Options of the built-in CSV parser: doubled quotes inside quoted fields, an
 # empty field is null and a quoted empty field is the empty string.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0001", "emptyValue": "", "mode": "PERMISSIVE"}
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    raw = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("mid"),
-    )
-    splits = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("mid").alias("first_mid"))
-    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("file", "block", "first_mid", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    j = raw.join(offsets, ["file", "block"])
-    return j.select("file", (F.col("offset") + F.col("mid") - F.col("first_mid") + 1).alias("line"), "value")
-
-
 def _field_count(value) -> "F.Column":
     """Number of fields of a CSV line: commas outside quoted sections, plus one."""
     return F.size(F.split(F.regexp_replace(value, '"[^"]*"', ""), ","))
 
 
-def load_landing_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read CSV files under ``path``; returns (landing rows, quarantined lines).
-
-    The quarantine has file, line, reason and the raw text.
-    """
-    lines = _numbered_lines(spark, path)
-    header = lines.filter(F.col("line") == 1).select(
-        "file", F.regexp_replace("value", f"^{_BOM}", "").alias("h")
-    )
-    expected = ",".join(LANDING_COLUMNS)
-    normalised = F.array_join(
-        F.transform(F.split("h", ","), lambda x: F.regexp_replace(F.lower(F.trim(x)), "[ \\-]", "_")), ","
+def _parsed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every physical line with its typed columns, the reason why it does not parse, and its place."""
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
     )
-    files = header.select("file", (normalised == F.lit(expected)).alias("header_ok"))
-    # one row per file: a bounded broadcast
-    data = lines.filter(F.col("line") > 1).join(F.broadcast(files), "file", "left")
-    data = data.filter(F.length("value") > 0)
-
     string_schema = ", ".join(f"`{n}` string" for n in LANDING_COLUMNS)
-    parsed = data.withColumn("r", F.from_csv("value", string_schema, CSV_OPTIONS)).withColumn(
-        "n_fields", _field_count(F.col("value"))
-    )
+    parsed = lines.withColumn("r", F.from_csv("value", string_schema, CSV_OPTIONS))
     typed = {}
     bad_value = F.lit(False)
     for name, dtype in LANDING_FIELDS:
@@ -83,12 +59,36 @@ def load_landing_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
         typed[name] = v
         if dtype.typeName() != "string":
             bad_value = bad_value | (raw.isNotNull() & (F.length(raw) > 0) & v.isNull())
-    reason = (
-        F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("bad_header"))
-        .when(F.col("n_fields") != len(LANDING_COLUMNS), F.lit("field_count"))
-        .when(bad_value, F.lit("bad_value"))
+    reason = F.when(_field_count(F.col("value")) != len(LANDING_COLUMNS), F.lit("field_count")).when(bad_value, F.lit("bad_value"))
+    return parsed.select("file", "block", "place", "value", reason.alias("reason"), *[typed[n].alias(n) for n in LANDING_COLUMNS])
+
+
+def load_landing_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files under ``path``; returns (landing rows, quarantined lines).
+
+    The quarantine has file, line, reason and the raw text. Empty lines are in neither.
+    """
+    lines = stored(_parsed_lines(spark, path), "csv-lines")
+    header = F.when(F.col("value").rlike(HEADER), F.col("place"))
+    splits = stored(
+        lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"), F.min(header).alias("header")),
+        "csv-splits",
+    )
+    # Stored, so that Spark knows its size when it chooses the joins below.
+    headless = stored(splits.filter((F.col("block") == 0) & ~F.col("header").eqNullSafe(F.col("first"))).select("file"), "csv-headless")
+
+    good = lines.filter(F.col("reason").isNull()).join(headless, "file", "left_anti")
+    good = good.select(*LANDING_COLUMNS).withColumn("postal_code", clean_postal())
+
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("start"))
+    bad = (
+        lines.select("file", "block", "place", "value", "reason")
+        .join(headless.withColumn("headless", F.lit(True)), "file", "left")
+        .filter((F.col("reason").isNotNull() | F.col("headless")) & (F.length("value") > 0))
+        .join(starts, ["file", "block"])
+        .select("file", (F.col("start") + F.col("place")).alias("line"),
+                F.when(F.col("headless"), F.lit("bad_header")).otherwise(F.col("reason")).alias("reason"), "value")
+        .filter(F.col("line") > 1)
     )
-    checked = parsed.select("file", "line", "value", reason.alias("reason"), *[typed[n].alias(n) for n in LANDING_COLUMNS])
-    good = checked.filter(F.col("reason").isNull()).select(*LANDING_COLUMNS).withColumn("postal_code", clean_postal())
-    bad = checked.filter(F.col("reason").isNotNull()).select("file", "line", "reason", "value")
     return good, bad
