@@ -97,9 +97,9 @@ VERSION_TABLES = [
 def initial_versions(spark: SparkSession, store: TableStore, lines: DataFrame, as_of: str = DEFAULT_AS_OF, tag: str | None = None) -> DataFrame:
     """Write the four versioned copies, every row stamped with the same as_of."""
     _step(store, "customer_personal_info_periodic", tag,
-          lambda: V.versioned_customers(store.read("customer_personal_info"), as_of))
+          lambda: V.versioned_customers(store.read("customer_personal_info"), as_of), key=["customer_id"])
     _step(store, "shipment_address_periodic", tag,
-          lambda: V.versioned_addresses(store.read("shipment_address"), as_of))
+          lambda: V.versioned_addresses(store.read("shipment_address"), as_of), key=["address_id"])
     _step(store, "product_description_periodic", tag, lambda: V.versioned_products(lines, as_of))
     _step(store, "product_orders_periodic", tag, lambda: V.versioned_orders(store.read("product_orders"), as_of))
     return _counts(spark, store, VERSION_TABLES)
@@ -184,10 +184,10 @@ def check_fact(fact: DataFrame, landing: DataFrame) -> None:
 
 def build_fact(store: TableStore, landing: DataFrame, tag: str | None = None) -> DataFrame:
     """Publish the wide fact from stored lines, hierarchies and customers, after checking it."""
-    keyed = S.line_keys(landing, store.read("geo_edges"), store.read("product_edges"))
-    fact = S.fact_orders(keyed, store.read("customer_personal_info"))
     if tag is not None and store.tag("fact_orders") == tag:
         return store.read("fact_orders")
+    keyed = S.line_keys(landing, store.read("geo_edges"), store.read("product_edges"))
+    fact = S.fact_orders(keyed, store.read("customer_personal_info"))
     return store.publish("fact_orders", fact, key=["row_id"], tag=tag, check=lambda written: check_fact(written, landing))
 
 
@@ -231,7 +231,8 @@ def refresh_mart(store: TableStore, which: str, tag: str | None = None) -> DataF
 
     A failure raises before the commit, so the previous mart stays current.
     """
-    return _step(store, MART_NAMES[which], tag, lambda: compute_mart(store.read("fact_orders"), which))
+    return _step(store, MART_NAMES[which], tag, lambda: compute_mart(store.read("fact_orders"), which),
+                 key=MART_KEYS[which], null_group=True)
 
 
 def refresh_all_marts(store: TableStore, tag: str | None = None) -> DataFrame:

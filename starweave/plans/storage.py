@@ -35,12 +35,12 @@ class KeyViolation(ValueError):
     """A table failed its key check and was not published."""
 
 
-def key_violations(df: DataFrame, key: list[str]) -> DataFrame:
-    """Key values that are null or repeated, with their row counts."""
-    null_key = F.lit(False)
+def _key_counts(df: DataFrame, key: list[str], null_group: bool) -> DataFrame:
+    """Each key value with its row count and whether it is repeated or, unless ``null_group`` allows it, null."""
+    bad = F.col("n_rows") > 1
     for k in key:
-        null_key = null_key | F.col(k).isNull()
-    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).filter(null_key | (F.col("n_rows") > 1))
+        bad = bad | (F.col(k).isNull() & F.lit(not null_group))
+    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("bad", bad)
 
 
 class TableStore:
@@ -95,12 +95,14 @@ class TableStore:
         tag: str | None = None,
         files: int | None = None,
         sort_by: list[str] | None = None,
+        null_group: bool = False,
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and commit it.
 
         With ``key`` the written rows are checked for null or repeated keys
         first; a violation raises ``KeyViolation`` and nothing is committed.
+        ``null_group`` allows one row with a null key, as in a table of groups.
         ``check`` sees the written rows too and may raise for the same effect.
         ``files`` bounds the number of data files (range-partitioned on
         ``sort_by`` when given) and ``sort_by`` sorts rows inside each file.
@@ -117,12 +119,15 @@ class TableStore:
         out.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path)
         if key:
-            bad = key_violations(written, key).limit(5).collect()
+            counts = _key_counts(written, key, null_group)
+            n, bad = counts.agg(F.coalesce(F.sum("n_rows"), F.lit(0)), F.count_if("bad")).first()
             if bad:
-                raise KeyViolation(f"{name}: key {key} violated, e.g. {[r.asDict() for r in bad]}")
+                some = counts.filter("bad").drop("bad").limit(5).collect()
+                raise KeyViolation(f"{name}: key {key} violated, e.g. {[r.asDict() for r in some]}")
+        else:
+            n = written.count()
         if check:
             check(written)
-        n = written.count()
         entry = [(version, path, tag, n, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(name))
         self._latest[name] = dict(zip(LOG_SCHEMA.fieldNames(), entry[0]))
