@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +77,17 @@ def _stars(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[n
         a = new
 
 
+def _visited(cells: pa.ListArray, homes: np.ndarray) -> np.ndarray:
+    """For each of the sorted ``homes`` and each list of cells, whether the list has it."""
+    out = np.zeros((len(homes), len(cells)), bool)
+    if out.size:
+        cell, row = cells.flatten().to_numpy(), pc.list_parent_indices(cells).to_numpy()
+        at = np.minimum(np.searchsorted(homes, cell), len(homes) - 1)
+        hit = homes[at] == cell
+        out[at[hit], row[hit]] = True
+    return out
+
+
 def near_duplicate_vectors(rows: DataFrame, *, cosine: float = 0.93, vec_id: str = "vec_id", vector: str = "embedding",
                            label: str = "label", recall: float = 0.98) -> DataFrame:
     """(``vec_id``, ``n_links``, ``component_id``, ``kept``) of each vector.
@@ -86,9 +98,10 @@ def near_duplicate_vectors(rows: DataFrame, *, cosine: float = 0.93, vec_id: str
     bounded sample for the halves of the vectors, form a grid of cells; every
     vector is stored in its own cell and visits the nearest cells up to ``recall``
     of the neighbours at the limit itself (nearer ones are met more often). Each
-    meeting is verified in double precision. Full cells are split into blocks, so
-    a large group of near copies is spread over tasks, and a block reports counts
-    and a spanning set of links, not its pairs.
+    pair that meets is verified once, in double precision, and counts for both of
+    its vectors, also if only one of them visits the other. Full cells are split
+    into blocks, so a large group of near copies is spread over tasks, and a block
+    reports counts and a spanning set of links, not its pairs.
     """
     ids = rows.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(vector).alias("v"))
     good, length = usable_vectors(ids.where("label is not null"), "v")
@@ -123,9 +136,9 @@ def near_duplicate_vectors(rows: DataFrame, *, cosine: float = 0.93, vec_id: str
         return F.explode(F.sequence(F.lit(0), n - 1))
 
     members = placed.withColumn("cell", F.element_at("cells", 1)).join(homes, ["label", "cell"]).select(
-        "label", "cell", block(F.col("blocks")).alias("mine"), every(F.col("blocks")).alias("theirs"), "node", "copies", "v", F.lit(False).alias("asks"))
-    askers = placed.select("label", "node", "copies", "v", F.explode("cells").alias("cell")).join(homes, ["label", "cell"]).select(
-        "label", "cell", every(F.col("blocks")).alias("mine"), block(F.col("blocks")).alias("theirs"), "node", "copies", "v", F.lit(True).alias("asks"))
+        "label", "cell", block(F.col("blocks")).alias("mine"), every(F.col("blocks")).alias("theirs"), "node", "copies", "v", "cells", F.lit(False).alias("asks"))
+    askers = placed.select("label", "node", "copies", "v", F.slice("cells", 1, 1).alias("home"), F.explode("cells").alias("cell")).join(homes, ["label", "cell"]).select(
+        "label", "cell", every(F.col("blocks")).alias("mine"), block(F.col("blocks")).alias("theirs"), "node", "copies", "v", F.col("home").alias("cells"), F.lit(True).alias("asks"))
 
     def meet(t: pa.Table) -> pa.Table:
         asks = t.column("asks").to_numpy()
@@ -133,15 +146,18 @@ def near_duplicate_vectors(rows: DataFrame, *, cosine: float = 0.93, vec_id: str
         x /= np.linalg.norm(x, axis=1, keepdims=True)
         out = [[], [], []]
         members, asking = np.flatnonzero(~asks), np.flatnonzero(asks)
+        homes, home = np.unique(t.column("cells").filter(pa.array(asks)).combine_chunks().flatten().to_numpy(), return_inverse=True)
+        visited = _visited(t.column("cells").filter(pa.array(~asks)).combine_chunks(), homes)
         for i in range(0, len(asking), BLOCK_ROWS):
             q = asking[i:i + BLOCK_ROWS]
-            linked = (x[q] @ x[members].T >= cosine) & (node[q][:, None] != node[members])
+            # Where both visit each other, the meeting that the smaller id asks for counts.
+            once = ~visited[home[i:i + BLOCK_ROWS]] | (node[q][:, None] < node[members])
+            linked = (x[q] @ x[members].T >= cosine) & once
             q, linked = q[linked.any(1)], linked[linked.any(1)]
             if not len(q):
                 continue
             a, b = _stars(linked, node[q], node[members])
-            found = np.zeros(len(a), np.int64)
-            found[:len(q)] = linked @ copies[members]
+            found = np.concatenate([linked @ copies[members], (copies[q] @ linked)[linked.any(0)]])
             for o, v in zip(out, (a, b, found)):
                 o.append(v)
         return pa.table({n: np.concatenate(o) if o else np.zeros(0, np.int64) for n, o in zip(("node", "other", "found"), out)})
@@ -149,9 +165,8 @@ def near_duplicate_vectors(rows: DataFrame, *, cosine: float = 0.93, vec_id: str
     met = stored(members.union(askers).groupBy("label", "cell", "mine", "theirs").applyInArrow(meet, "node long, other long, found long"), "vector-links")
     counts = met.groupBy("node").agg(F.sum("found").alias("found"))
     group = components(met.select(F.col("node").alias("a"), F.col("other").alias("b")))
-    found = nodes.join(counts, "node", "left").join(group, "node", "left").select(
+    linked = nodes.join(counts, "node", "left").join(group, "node", "left").where("component is not null or copies > 1").select(
         F.col("label").alias("l"), F.col("v").alias("w"), (F.coalesce("found", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
-    linked = found.where("n_links > 0")
     return ids.join(linked, (F.col("label") == F.col("l")) & (F.col("v") == F.col("w")), "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
         "kept", F.col("vec_id") == F.col("component_id"))

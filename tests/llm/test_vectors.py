@@ -29,6 +29,20 @@ def test_links_and_groups(spark):
     assert vector_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_a_link_counts_for_both_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "CELL_ROWS", 4)  # many more cells than a vector visits
+    n, r = 1500, np.random.default_rng(3)
+    x = r.normal(size=(n, 16))
+    x = np.concatenate([x, x + r.normal(scale=0.3, size=x.shape)])
+    table = stored(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int"), "made-up")
+    found = {row.vec_id: row for row in vector_dedup.near_duplicate_vectors(table, recall=0.7).collect()}
+    assert len(found) == 2 * n
+    pairs = [(found[i], found[i + n]) for i in range(n)]
+    assert sum(a.n_links for a, _ in pairs) > n / 2
+    for a, b in pairs:
+        assert a.n_links == b.n_links and (a.component_id == b.component_id) == (a.n_links > 0) and a.kept and b.kept == (b.n_links == 0)
+
+
 def test_nearest_by_inner_product(spark):
     table, rows = vectors(spark)
     x = np.array([v for _, v, _ in rows] + [rows[0][1]])
