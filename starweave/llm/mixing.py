@@ -12,6 +12,7 @@ from starweave.llm.common import running_total
 from starweave.session import stored
 
 BLOCK_WORDS = 64
+LEAST_BLOCKS = 32
 GRID = 1024
 SLOT_CHUNK = 4096
 # The golden ratio's fraction, and the fraction of 2**20 times it, so that large slot numbers keep their precision.
@@ -46,10 +47,12 @@ def mix(docs: DataFrame, weights: list[float], *, share: float = 1.5, cap: float
     in order: ``slot``, ``doc``, ``first_word`` and ``n_words``.
 
     Each source's documents, shuffled by a hash, form one stream of words that is
-    cut into equal blocks. Slot i of the mix falls on the point i * golden ratio
-    (mod 1) of the sources' cumulative targets, so every stretch of the mix holds
-    the sources in proportion; the slot's rank within its source names the block,
-    and a source that is used up starts again. Documents of ``size`` 0 or null
+    cut into equal blocks, shorter ones in a small source, so that it too has many.
+    Its target over its mean block is the number of slots it needs. Slot i of the
+    mix falls on the point i * golden ratio (mod 1) of the sources' cumulative
+    needs, so every stretch of the mix holds the sources in proportion; the slot's
+    rank within its source names the block, and a source that is used up starts
+    again. Documents of ``size`` 0 or null
     give no piece. Reruns over the same rows agree.
     """
     spark = docs.sparkSession
@@ -58,26 +61,28 @@ def mix(docs: DataFrame, weights: list[float], *, share: float = 1.5, cap: float
                               F.xxhash64(F.lit(seed), F.col(doc_id)).alias("at")), "mix-sizes")
     sources = sequence_number(rows.groupBy("name").agg(F.sum("words").alias("source_size")), ["name"], "n")
     turn = F.element_at(F.lit([float(w) for w in weights]), (F.pmod(F.col("n") - 1, F.lit(len(weights))) + 1).cast("int"))
-    sources = stored(source_targets(stored(sources.withColumn("weight", turn), "mix-sources"), share, cap), "mix-targets")
-    asked, documents = float(sources.agg(F.sum("target")).first()[0] or 0), rows.count()
+    sources = source_targets(stored(sources.withColumn("weight", turn), "mix-sources"), share, cap)
+    length = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.floor(F.col("source_size") / LEAST_BLOCKS)))
+    sources = sources.withColumn("length", length).withColumn("blocks", F.ceil(F.col("source_size") / F.col("length")))
+    sources = stored(sources.withColumn("need", F.col("target") * F.col("blocks") / F.greatest("source_size", F.lit(1))), "mix-targets")
+    needed, documents = float(sources.agg(F.sum("need")).first()[0] or 0), rows.count()
 
-    shares = running_total(sources.withColumn("part", F.col("target") / (asked or 1.0)).withColumn("group", F.floor(F.col("n") / 65536)),
+    shares = running_total(sources.withColumn("part", F.col("need") / (needed or 1.0)).withColumn("group", F.floor(F.col("n") / 65536)),
                            "part", "low", [], "group", ["n"])
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    shares = shares.select("name", "low", (F.col("low") + F.col("part")).alias("high"), blocks.alias("blocks"), F.explode(F.sequence(
+    shares = shares.select("name", "low", (F.col("low") + F.col("part")).alias("high"), "blocks", F.explode(F.sequence(
         F.floor(F.col("low") * GRID), F.floor((F.col("low") + F.col("part")) * GRID))).alias("cell")).where("high > low")
     i = F.col("id")
     point = (F.pmod(i, F.lit(2**20)) * GOLDEN + F.floor(i / 2**20) * GOLDEN_20) % 1.0
-    slots = spark.range(round(asked / BLOCK_WORDS)).select(i.alias("slot"), F.floor(i / SLOT_CHUNK).alias("chunk"), point.alias("point"), F.floor(point * GRID).alias("cell"))
+    slots = spark.range(round(needed)).select(i.alias("slot"), F.floor(i / SLOT_CHUNK).alias("chunk"), point.alias("point"), F.floor(point * GRID).alias("cell"))
     slots = slots.join(shares, "cell").where("point >= low and point < high").select("slot", "chunk", "name", "blocks", F.lit(1).alias("one"))
     slots = running_total(slots, "one", "rank", ["name"], "chunk", ["slot"]).where(F.col("rank") < cap * F.col("blocks"))
     slots = slots.select("slot", "name", F.pmod("rank", "blocks").alias("block"))
 
     bits = max(10, math.ceil(math.log2(max(1, documents) / 10_000)))
     stream = running_total(rows.where("words > 0").withColumn("bucket", F.shiftright("at", 64 - bits)), "words", "start", ["name"], "bucket", ["at", "doc", "words"])
-    cut = stream.select("name", "doc", "start", "words", F.explode(F.sequence(
-        F.floor(F.col("start") / BLOCK_WORDS), F.floor((F.col("start") + F.col("words") - 1) / BLOCK_WORDS))).alias("block"))
-    first = F.greatest(F.col("block") * BLOCK_WORDS - F.col("start"), F.lit(0))
-    last = F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("start"), F.col("words"))
+    cut = stream.join(sources.select("name", "length"), "name").select("name", "doc", "start", "words", "length", F.explode(F.sequence(
+        F.floor(F.col("start") / F.col("length")), F.floor((F.col("start") + F.col("words") - 1) / F.col("length")))).alias("block"))
+    first = F.greatest(F.col("block") * F.col("length") - F.col("start"), F.lit(0))
+    last = F.least((F.col("block") + 1) * F.col("length") - F.col("start"), F.col("words"))
     pieces = cut.join(slots, ["name", "block"]).select("slot", "doc", first.alias("first_word"), (last - first).alias("n_words"))
     return pieces, sources.select("name", "source_size", "target")
