@@ -79,10 +79,9 @@ def windows(codes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarr
 
 
 def deep_nodes(codes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """The node, ``width`` words below the root of the texts' suffix tree, of the suffix at each start.
+    """A 64-bit code for the window of ``width`` words at each start, built from codes of several words at once.
 
-    The tree grows from the top down, several words an edge: suffixes of one node
-    part by their next words. A node's path names it the same way in every tree.
+    Equal windows have equal codes in every chunk. No tree is built.
     """
     edges, node = _joined(np.concatenate([codes, np.zeros(EDGE, np.uint64)]), EDGE), np.zeros(len(starts), np.uint64)
     for depth in range(0, width - EDGE + 1, EDGE):
@@ -100,12 +99,12 @@ def remove_repeats(docs: DataFrame, *, width: int = 20, doc_id: str = "doc_id",
     or before it in the same one. Kept words are joined by single spaces. Null and
     empty texts stay empty. ``docs`` must be a stored table.
 
-    Suffixes are first parted by prefixes: only those whose prefix code occurs
-    twice in the corpus can repeat. Each chunk of documents then grows the suffix
-    tree of its own such suffixes down to ``width`` words. Nodes that hold several
-    suffixes settle all but the first there; first ones meet the same node of the
-    other chunks' trees in a shuffle by node. A passage that a third of all
-    documents share thus sends one suffix a chunk, not one a document.
+    Windows are first filtered by prefixes: only those whose prefix code occurs
+    twice in the corpus can repeat. Each chunk of documents then computes a code of
+    each such window. Where several windows of a chunk have one code, all but the
+    first are settled there; first ones meet those of the other chunks in a shuffle
+    by code. A passage that a third of all documents share thus sends one window a
+    chunk, not one a document.
     """
     rows = placed(docs, doc_id, text)
     kind = rows.schema["doc_id"].dataType.simpleString()
