@@ -39,14 +39,14 @@ def source_targets(sources: DataFrame, share: float, cap: float) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: list[float], *, share: float = 1.5, cap: float = 2.0, doc_id: str = "doc_id",
-        source: str = "source", size: str = "size", seed: int = 11) -> tuple[DataFrame, DataFrame]:
+        source: str = "source", size: str = "size", shuffle_by: str | None = None, seed: int = 11) -> tuple[DataFrame, DataFrame]:
     """A mix of all sources: (``pieces``, ``sources``).
 
     Sources in code point order, null last, take ``weights`` in turn. ``sources``
     has ``name``, ``source_size`` and ``target`` in words. ``pieces`` lists the mix
     in order: ``slot``, ``doc``, ``first_word`` and ``n_words``.
 
-    Each source's documents, shuffled by a hash, form one stream of words that is
+    Each source's documents, shuffled by a hash of ``shuffle_by`` (else of their id), form one stream of words that is
     cut into equal blocks, shorter ones in a small source, so that it too has many.
     Its target over its mean block is the number of slots it needs. Slot i of the
     mix falls on the point i * golden ratio (mod 1) of the sources' cumulative
@@ -58,7 +58,7 @@ def mix(docs: DataFrame, weights: list[float], *, share: float = 1.5, cap: float
     spark = docs.sparkSession
     name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("~"))  # "~" sorts after "=": null last
     rows = stored(docs.select(F.col(doc_id).alias("doc"), name.alias("name"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("words"),
-                              F.xxhash64(F.lit(seed), F.col(doc_id)).alias("at")), "mix-sizes")
+                              F.xxhash64(F.lit(seed), F.col(shuffle_by or doc_id)).alias("at")), "mix-sizes")
     sources = sequence_number(rows.groupBy("name").agg(F.sum("words").alias("source_size")), ["name"], "n")
     turn = F.element_at(F.lit([float(w) for w in weights]), (F.pmod(F.col("n") - 1, F.lit(len(weights))) + 1).cast("int"))
     sources = source_targets(stored(sources.withColumn("weight", turn), "mix-sources"), share, cap)
