@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.llm import byte_pairs, mixing, quality, repeats, secrets, sharding, simhash, toxicity, vector_dedup, vector_search
+from starweave.llm import alignment, byte_pairs, mixing, quality, repeats, secrets, sharding, simhash, toxicity, vector_dedup, vector_search
 from starweave.llm.common import held_out, text_of, word_count
 
 
@@ -94,3 +94,15 @@ def repeated_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Words of each document that are left when windows of twenty words found earlier are removed."""
     return repeats.remove_repeats(_documents(spark, tables), width=20).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, tables: str, byte_level: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in each document, and how usual its links are."""
+    folder = os.environ.get("TOKENIZER_DIR", "")
+    ranks = alignment.load_byte_level(byte_level or os.path.join(folder, "byte_bpe_50k.json"))
+    with open(pieces or os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    aligned = alignment.align(_documents(spark, tables), ranks, model)
+    digest = alignment.groups_digest("a_ids", "b_ids", "a_counts", "b_counts")
+    return alignment.link_counts(aligned.withColumn("groups_sha256", digest)).select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
