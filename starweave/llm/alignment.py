@@ -20,7 +20,8 @@ from starweave.llm.byte_pairs import split
 from starweave.llm.common import ragged, text_bytes
 from starweave.session import stored
 
-BYTES_AT_ONCE = 16 << 20
+BYTES_AT_ONCE = 8 << 20
+TOKENS_AT_ONCE = 2 << 20
 LANE_BYTES = 1024
 MARK = "▁"
 
@@ -44,6 +45,15 @@ def load_byte_level(path: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in token): i for token, i in vocab.items() if token not in added}
 
 
+def _slices(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Runs of rows whose sizes add up to ``most``, or single larger rows."""
+    total, i = np.cumsum(sizes, dtype=np.int64), 0
+    while i < len(sizes):
+        j = max(i + 1, int(np.searchsorted(total, (total[i - 1] if i else 0) + most, "right")))
+        yield i, j
+        i = j
+
+
 def piece_bytes(coder: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     """The bytes that each piece of a sentencepiece model stands for."""
     pieces = [coder.id_to_piece(i) for i in range(coder.get_piece_size())]
@@ -150,12 +160,8 @@ def align(docs: DataFrame, ranks: dict[bytes, int], model: bytes, *, doc_id: str
             return [ids or space for ids in b_coder.encode([w[1:] for w in words], num_threads=1)]
 
         for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-            at = 0
-            while at < len(batch):
-                to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + BYTES_AT_ONCE, "right")))
-                part = batch.slice(at, to - at)
-                at = to
+            for start, stop in _slices(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), BYTES_AT_ONCE):
+                part = batch.slice(start, stop - start)
                 given = pc.fill_null(part.column("text"), "")
                 texts = pc.if_else(pc.equal(given, ""), "", pc.binary_join_element_wise(" ", given, ""))
                 a, n_a, a_right = encoded(texts, split, lambda words: list(map(a_coder.encode_ordinary, words)), a_tokens)
@@ -175,22 +181,28 @@ def align(docs: DataFrame, ranks: dict[bytes, int], model: bytes, *, doc_id: str
     return rows.mapInArrow(aligned, f"doc_id {kind}, a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>")
 
 
-@F.arrow_udf(StringType())
-def groups_digest(a_ids: pa.Array, b_ids: pa.Array, a_counts: pa.Array, b_counts: pa.Array) -> pa.Array:
-    """SHA-256 of each alignment written as ``a1,a2|b1;a3|b2,b3``; an alignment without tokens gives an empty string."""
+def _written(a_ids: pa.Array, b_ids: pa.Array, a_counts: pa.Array, b_counts: pa.Array) -> Iterator[bytes]:
+    """Each alignment as ``a1,a2|b1;a3|b2,b3``."""
     a, b, n, m = (x.flatten().to_numpy() for x in (a_ids, b_ids, a_counts, b_counts))
     before_a, before_b = np.cumsum(n) - n, np.cumsum(m) - m
     # A group's A tokens come first. Every token is followed by a comma, the last of A by a bar and the last of B by a semicolon.
-    order = np.zeros(len(a) + len(b), np.int64)
+    order = np.zeros(len(a) + len(b), np.int32)
     order[np.arange(len(a)) + np.repeat(before_b, n)] = a * 3
     order[np.arange(len(b)) + np.repeat(before_a + n, m)] = b * 3
     order[before_a + before_b + n - 1] += 1
     order[before_a + before_b + n + m - 1] += 2
     written = pa.array([f"{i}{mark}" for i in range(int(order.max(initial=-1)) // 3 + 1) for mark in ",|;"], pa.large_string())
     data, ends = text_bytes(written.take(pa.array(order)))
-    sizes = pc.list_value_length(a_ids).to_numpy() + pc.list_value_length(b_ids).to_numpy()
-    at, data = ends[np.append(0, np.cumsum(sizes))], data.tobytes()
-    return pa.array([hashlib.sha256(data[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(at[:-1], at[1:])], pa.string())
+    at = ends[np.append(0, np.cumsum(pc.list_value_length(a_ids).to_numpy() + pc.list_value_length(b_ids).to_numpy()))]
+    return (data[i:max(i, j - 1)].tobytes() for i, j in zip(at[:-1], at[1:]))
+
+
+@F.arrow_udf(StringType())
+def groups_digest(a_ids: pa.Array, b_ids: pa.Array, a_counts: pa.Array, b_counts: pa.Array) -> pa.Array:
+    """SHA-256 of each alignment written as ``a1,a2|b1;a3|b2,b3``; an alignment without tokens gives an empty string."""
+    lists = a_ids, b_ids, a_counts, b_counts
+    parts = (_written(*[x.slice(i, j - i) for x in lists]) for i, j in _slices(pc.list_value_length(a_ids).to_numpy(), TOKENS_AT_ONCE))
+    return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in chain.from_iterable(parts)], pa.string())
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -210,9 +222,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     chunk = f"rows array<struct<{inner}>>, n_a array<int>, n_b array<int>, n_links array<int>, links binary, pairs array<bigint>, times array<bigint>"
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (b.slice(i, j - i) for b in batches for i, j in _slices(pc.list_value_length(b.column("a_counts")).to_numpy(), 2 * TOKENS_AT_ONCE)):
             a, b, n, m = (batch.column(c) for c in tokens)
             last_a, last_b = (ids.flatten().to_numpy()[np.cumsum(sizes.flatten().to_numpy()) - 1].astype(np.int64) for ids, sizes in ((a, n), (b, m)))
             pairs, links, times = np.unique(last_b << 32 | last_a, return_inverse=True, return_counts=True)
