@@ -75,6 +75,24 @@ def calendar_sales_rollup(lines: DataFrame, calendar: DataFrame, nodes: DataFram
     )
 
 
+def sales_by_period_and_state(keyed: DataFrame, geo_edges: DataFrame, calendar: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Sales and lines of each state in each calendar period that truly contains the order date.
+
+    Lines are summed per day and state before they meet the bridge of periods, whose
+    six rows a day (its own node and five periods) are bounded by the date range.
+    """
+    states = geo_edges.where("level = 1").select(F.col("node_id").alias("state_id"), F.col("label").alias("state"))
+    per_day = keyed.where("address_id is not null and order_date is not null").groupBy("order_date", F.col("geo_parent_id").alias("state_id")).agg(
+        F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("lines"))
+    grain = C.time_grain_exact(calendar, nodes)
+    own = grain.select("lowest_node", F.col("lowest_node").alias("period_id")).distinct()
+    periods = own.union(grain.select("lowest_node", "top_most"))
+    named = nodes.select(F.col("temp_id").alias("period_id"), F.col("time_desc").alias("period"))
+    days = calendar.select(F.col("db_date").alias("order_date"), F.col("day_desc").alias("period")).join(named, "period").select("order_date", F.col("period_id").alias("lowest_node"))
+    bridge_rows = F.broadcast(days.join(periods, "lowest_node").join(named, "period_id").select("order_date", "period_id", "period"))
+    total = per_day.join(bridge_rows, "order_date").groupBy("period_id", "period", "state_id").agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines"))
+    return total.join(states, "state_id").select("period_id", "period", "state_id", "state", F.col("sales").cast("decimal(20,2)").alias("sales"), "lines")
+
 
 def _rollup_sql() -> dict[str, str]:
     from starweave.operators.calendar import TIME_GRAIN_EXACT_SQL, TIME_NODES_SQL
@@ -108,10 +126,20 @@ x AS (SELECT day_id AS period_id, sales FROM d
 SELECT x.period_id, n.time_desc AS label, CAST(sum(x.sales) AS DECIMAL(20,2)) AS sales, count(*) AS lines
 FROM x JOIN n ON n.temp_id = x.period_id GROUP BY ALL
 """
-    return {"geo": geo, "product": prod, "calendar": cal}
+    states = KEYED_SQL + f""",
+n AS ({TIME_NODES_SQL}), g AS ({TIME_GRAIN_EXACT_SQL}), s AS (SELECT * FROM geo WHERE level = 1),
+d AS (SELECT k.sales, k.geo_parent_id AS state_id, n.temp_id AS day_id FROM keyed k
+      JOIN n ON n.time_desc = strftime(k.order_date, '%B %d %Y') WHERE k.address_id IS NOT NULL),
+x AS (SELECT day_id AS period_id, state_id, sales FROM d
+      UNION ALL SELECT g.top_most, d.state_id, d.sales FROM d JOIN g ON g.lowest_node = d.day_id)
+SELECT x.period_id, n.time_desc AS period, x.state_id, s.label AS state, CAST(sum(x.sales) AS DECIMAL(20,2)) AS sales, count(*) AS lines
+FROM x JOIN n ON n.temp_id = x.period_id JOIN s ON s.node_id = x.state_id GROUP BY ALL
+"""
+    return {"geo": geo, "product": prod, "calendar": cal, "states": states}
 
 
 _SQL = _rollup_sql()
 GEO_SALES_ROLLUP_SQL = _SQL["geo"]
 PRODUCT_SALES_ROLLUP_SQL = _SQL["product"]
 CALENDAR_SALES_ROLLUP_SQL = _SQL["calendar"]
+SALES_BY_PERIOD_AND_STATE_SQL = _SQL["states"]

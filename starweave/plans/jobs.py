@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starweave.operators import calendar as C
 from starweave.operators import hierarchy as H
 from starweave.operators import marts, normalize
+from starweave.operators import relabel as R
 from starweave.operators import star as S
 from starweave.operators import versioning as V
 from starweave.plans.storage import TableStore
@@ -105,11 +106,43 @@ def initial_versions(spark: SparkSession, store: TableStore, lines: DataFrame, a
     return _counts(spark, store, VERSION_TABLES)
 
 
-def apply_product_changes(store: TableStore, updates: DataFrame) -> DataFrame:
-    """Type-2 product changes: quarantine bad rows, publish the new version table."""
-    good, bad = V.product_change_rows(updates)
-    store.publish("product_updates_quarantine", bad.withColumn("reason", F.lit("null product_id or product_name")))
-    return store.publish("product_description_periodic", V.scd2_product_change(store.read("product_description_periodic"), good))
+def _gathered(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` together with what ``name`` holds, each row once; nothing is written if all are known."""
+    every = (store.read(name).unionByName(rows) if store.exists(name) else rows).distinct()
+    return _step(store, name, build_tag(every, name), lambda: every)
+
+
+def apply_changes(store: TableStore, versions: str, updates: DataFrame, change) -> DataFrame:
+    """Type-2 changes on the stored table ``versions``, together with all changes that were applied before.
+
+    The changes are kept beside the versions. The result follows from the first
+    versions and the set of all changes, so late changes take their place and changes
+    that were applied already change nothing.
+    """
+    every = _gathered(store, f"{versions}_changes", updates)
+    first = store.read(versions).where("action = 'C'").withColumn("active", F.lit("Y"))
+    return _step(store, versions, store.tag(f"{versions}_changes"), lambda: change(first, every))
+
+
+def change_labels(store: TableStore, customer_updates: DataFrame, product_updates: DataFrame) -> DataFrame:
+    """Apply customer and product changes to the stored versions, the fact and the marts.
+
+    Needs the stored landing and first versions. Product changes without an id or a name
+    are set aside. Every table carries a tag made of the lines and all changes so far, so
+    a run that stopped goes on where it was, and a second run publishes nothing.
+    """
+    good, bad = V.product_change_rows(product_updates)
+    _gathered(store, "product_updates_quarantine", bad.withColumn("reason", F.lit("null product_id or product_name")))
+    apply_changes(store, "customer_personal_info_periodic", customer_updates, V.scd2_customer_change)
+    apply_changes(store, "product_description_periodic", good, V.scd2_product_change)
+    changes = [f"{name}_periodic_changes" for name in ("customer_personal_info", "product_description")]
+    tag = build_tag(store.read("landing"), *[store.tag(name) for name in changes])
+    lines = _step(store, "relabelled_lines", tag, lambda: R.relabelled(store.read("landing"), *[store.read(name) for name in changes]), key=["row_id"])
+    _step(store, "customer_personal_info", tag, lambda: normalize.extract_customers(lines), key=["customer_id"])
+    build_trees(store, lines, tag)
+    fact = build_fact(store, lines, tag)
+    refresh_all_marts(store, tag)
+    return fact
 
 
 # ---------------------------------------------------------------- hierarchies and calendar

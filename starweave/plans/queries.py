@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starweave.operators import calendar as C
 from starweave.operators import hierarchy as H
-from starweave.operators import marts, normalize, reports
+from starweave.operators import backlog, marts, mining, normalize, relabel, reports
 from starweave.operators import profiling as P
 from starweave.operators import star as S
 from starweave.operators import versioning as V
@@ -413,6 +413,31 @@ def calendar_sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.calendar_sales_rollup(w.lines, w.calendar, w.time_nodes)
 
 
+def fact_by_period_and_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return P.sales_by_period_and_state(w.keyed, w.geo_edges, w.calendar, w.time_nodes)
+
+
+# ---------------------------------------------------------------- analysis
+
+def products_bought_together(spark: SparkSession, tables_dir: str, min_orders: int = 2) -> DataFrame:
+    return mining.products_bought_together(L.landing_lines(spark, tables_dir), min_orders)
+
+
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mining.customer_value_scores(L.landing_lines(spark, tables_dir))
+
+
+def open_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return backlog.open_order_backlog(w.lines, w.calendar)
+
+
+def dimension_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return relabel.dimension_change_impact(w.fact, w.lines, w.table("customer_updates"), w.table("product_updates"))
+
+
 # ---------------------------------------------------------------- stored jobs
 
 def _store(spark: SparkSession, name: str):
@@ -497,6 +522,17 @@ def late_facts_refresh_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.late_facts_refresh_cycle(store, L.read_table(spark, tables_dir, "late_lines"))
 
 
+def dimension_changes_refresh_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stored warehouse with its first versions, then all customer and product changes carried into fact and marts."""
+    from starweave.plans import jobs as J
+
+    store, w = _store(spark, "labels"), Warehouse(spark, tables_dir)
+    landing = J.store_landing(store, w.lines)
+    store.publish("customer_personal_info_periodic", V.versioned_customers(normalize.extract_customers(landing), w.as_of), key=["customer_id"])
+    store.publish("product_description_periodic", V.versioned_products(landing, w.as_of))
+    return J.change_labels(store, w.table("customer_updates"), w.table("product_updates"))
+
+
 def fact_retract_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starweave.plans import jobs as J
 
