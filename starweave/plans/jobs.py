@@ -61,6 +61,15 @@ def load_csv_exports(store: TableStore, path: str) -> DataFrame:
     return store.publish("landing", good)
 
 
+def append_late_lines(store: TableStore, late: DataFrame) -> DataFrame:
+    """Append late lines to the stored landing table, matched by column name.
+
+    Lines that were loaded already are appended again, as they came. A missing column
+    fails before anything is written.
+    """
+    return store.append("landing", L.append_by_name(store.read("landing").limit(0), late))
+
+
 def upsert_late_lines(store: TableStore, late: DataFrame) -> DataFrame:
     """Merge late lines into the stored landing table as a new version.
 
@@ -274,14 +283,13 @@ def refresh_all_marts(store: TableStore, tag: str | None = None) -> DataFrame:
 
 
 def retract_orders(store: TableStore, retractions: DataFrame) -> DataFrame:
-    """Publish the fact without every line of the retracted orders.
+    """Take every line of the retracted orders out of the stored fact.
 
-    Repeated requests act once, unknown ids and null ids change nothing; row
-    ids are kept, not renumbered.  Stored marts are left as they are.
+    Only files that hold such a line are written anew. Repeated requests act once,
+    unknown ids and null ids change nothing; row ids are kept, not renumbered.
+    Stored marts are left as they are.
     """
-    ids = retractions.select("order_id").filter(F.col("order_id").isNotNull()).distinct()
-    kept = store.read("fact_orders").join(ids, "order_id", "left_anti").select(*S.FACT_COLUMNS)
-    return store.publish("fact_orders", kept, key=["row_id"])
+    return store.remove("fact_orders", retractions, "order_id")
 
 
 def compact_fact(store: TableStore, n_files: int = 8) -> DataFrame:

@@ -41,9 +41,12 @@ def landing_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_lines_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the landing table with the late lines appended; a missing column fails before anything is written."""
-    lines = L.append_by_name(L.landing_lines(spark, tables_dir), L.read_table(spark, tables_dir, "late_lines"))
-    return _store(spark, "landing-append").publish("landing", lines)
+    """Store the landing table, then append the late lines to it; a missing column fails before these are written."""
+    from starweave.plans import jobs as J
+
+    store = _store(spark, "landing-append")
+    store.publish("landing", L.landing_lines(spark, tables_dir))
+    return J.append_late_lines(store, L.read_table(spark, tables_dir, "late_lines"))
 
 
 def late_lines_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ version into its own folder and then appends one row to the table's commit
 log (itself a small Parquet table written by Spark).  Readers resolve the
 latest logged version, so they see either the old or the new table, never a
 partial write: a version whose write fails is never logged and stays
-invisible.  Only one writer per table is assumed.
+invisible.  A version may go on using files of earlier ones, so an append
+writes only the new rows, and a removal only the files that held removed ones.
+Only one writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import datetime as dt
 import uuid
 from collections import Counter
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("tag", T.StringType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        # folders and files of earlier versions that belong to this one too
+        T.StructField("older", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -81,7 +86,7 @@ class TableStore:
         r = self.latest(name)
         if r is None:
             raise KeyError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(r["path"])
+        return self.spark.read.parquet(*(r["older"] or []), r["path"])
 
     def row_count(self, name: str) -> int:
         return int(self.latest(name)["row_count"])
@@ -108,9 +113,7 @@ class TableStore:
         ``sort_by`` when given) and ``sort_by`` sorts rows inside each file.
         Returns the committed table.
         """
-        last = self.latest(name)
-        version = (last["version"] + 1) if last else 1
-        path = f"{self.root}/{name}/v-{version:06d}-{uuid.uuid4().hex[:8]}"
+        path = self._new_path(name)
         out = df
         if files is not None:
             out = out.repartitionByRange(files, *sort_by) if sort_by else out.repartition(files)
@@ -128,10 +131,55 @@ class TableStore:
             n = written.count()
         if check:
             check(written)
-        entry = [(version, path, tag, n, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        return self._commit(name, path, n, tag)
+
+    def _new_path(self, name: str) -> str:
+        last = self.latest(name)
+        return f"{self.root}/{name}/v-{(last['version'] if last else 0) + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _commit(self, name: str, path: str, rows: int, tag: str | None = None, older: list[str] | None = None) -> DataFrame:
+        last = self.latest(name)
+        entry = [((last["version"] if last else 0) + 1, path, tag, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), older)]
         self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path(name))
         self._latest[name] = dict(zip(LOG_SCHEMA.fieldNames(), entry[0]))
-        return self.spark.read.parquet(path)
+        return self.read(name)
+
+    def append(self, name: str, df: DataFrame, *, key: list[str] | None = None, tag: str | None = None) -> DataFrame:
+        """Commit a version that holds the table's rows and those of ``df``; only the latter are written.
+
+        Columns go by name and take the table's types. With ``key`` the new rows' keys
+        must be set, different, and not in the table yet. A table that does not exist is
+        published.
+        """
+        last = self.latest(name)
+        if last is None:
+            return self.publish(name, df, key=key, tag=tag)
+        table, path = self.read(name), self._new_path(name)
+        df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in table.schema]).write.mode("errorifexists").parquet(path)
+        written = self.spark.read.parquet(path)
+        if key:
+            known = written.select(*key).join(table.select(*key), key, "left_semi").limit(5)
+            some = [r.asDict() for r in _key_counts(written, key, False).filter("bad").select(*key).limit(5).union(known).collect()]
+            if some:
+                raise KeyViolation(f"{name}: key {key} violated by appended rows, e.g. {some}")
+        return self._commit(name, path, last["row_count"] + written.count(), tag, [*(last["older"] or []), last["path"]])
+
+    def remove(self, name: str, keys: DataFrame, on: str) -> DataFrame:
+        """Commit a version without the rows whose ``on`` is among ``keys``; files without such rows stay as they are.
+
+        Null keys match nothing. If no row matches, nothing is written.
+        """
+        table = self.read(name)
+        marks = keys.select(on).where(F.col(on).isNotNull()).distinct().withColumn("__hit", F.lit(1))
+        # One row for each data file.
+        files = table.select(on, F.col("_metadata.file_path").alias("__file")).join(marks, on, "left").groupBy("__file").agg(
+            F.count("__hit").alias("hits"), F.count(F.lit(1)).alias("n")).collect()
+        hit = [unquote(f["__file"]) for f in files if f["hits"]]
+        if not hit:
+            return table
+        path = self._new_path(name)
+        self.spark.read.parquet(*hit).join(marks, on, "left_anti").select(*table.columns).write.mode("errorifexists").parquet(path)
+        return self._commit(name, path, sum(f["n"] - f["hits"] for f in files), older=[unquote(f["__file"]) for f in files if not f["hits"]])
 
 
 class BatchLog:

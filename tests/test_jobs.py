@@ -81,3 +81,33 @@ def test_null_and_repeated_keys_are_not_published(spark):
     assert store.row_count("t") == 2
     with pytest.raises(KeyViolation):
         store.publish("t", spark.createDataFrame([(None,), (None,)], "id int"), key=["id"], null_group=True)
+
+
+def _files(table):
+    return {r[0]: r[1] for r in table.groupBy(F.col("_metadata.file_path")).agg(F.max("_metadata.file_modification_time")).collect()}
+
+
+def test_an_append_writes_only_the_new_rows(spark):
+    store = TableStore(spark, new_work_dir(spark, "append with space"))
+    store.publish("t", spark.range(100).selectExpr("id", "string(id) AS s"), files=3)
+    before = _files(store.read("t"))
+    got = store.append("t", spark.createDataFrame([("x", 200), ("y", 201)], "s string, id int"), key=["id"])
+    after = _files(TableStore(spark, store.root).read("t"))
+    assert before.items() < after.items() and store.row_count("t") == got.count() == 102
+    assert [tuple(r) for r in got.where("id >= 200").orderBy("id").collect()] == [(200, "x"), (201, "y")]
+    for ids in ([5], [300, 300], [None]):
+        with pytest.raises(KeyViolation):
+            store.append("t", spark.createDataFrame([(i, "z") for i in ids], "id long, s string"), key=["id"])
+    assert store.read("t").count() == 102
+
+
+def test_a_removal_keeps_the_files_it_does_not_touch(spark):
+    store = TableStore(spark, new_work_dir(spark, "remove"))
+    store.publish("t", spark.range(1000).selectExpr("id", "string(id div 10) AS k"), files=8, sort_by=["id"])
+    before, version = _files(store.read("t")), store.latest("t")["version"]
+    keys = spark.createDataFrame([("3",), ("3",), ("4",), (None,), ("none",)], "k string")
+    got = store.remove("t", keys, "k")
+    after = _files(got)
+    assert sorted(r.id for r in got.collect()) == [i for i in range(1000) if i // 10 not in (3, 4)]
+    assert len(before.items() & after.items()) == 7 and store.row_count("t") == 980
+    assert store.remove("t", keys, "k").count() == 980 and store.latest("t")["version"] == version + 1
