@@ -50,13 +50,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Whole documents as often as the mix takes them: up to twice, or not at all where a source is above its target."""
+    """Whole documents as often as the mix takes them: up to twice, or not at all where a source is above its target.
+
+    Documents without words have no weight in the mix and stay as they are.
+    """
     rows = numbered(docs)
     sized = rows.select("__row", "source", word_count("text").alias("size"), F.xxhash64("doc_id", "text").alias("content"))
     pieces, _ = mixing.mix(sized, [3, 1, 2], share=1.5, cap=2.0, doc_id="__row", shuffle_by="content")
     taken = pieces.groupBy(F.col("doc").alias("__row")).agg(F.sum("n_words").alias("__taken"))
-    times = F.round(F.col("__taken") / word_count("text")).cast("int")
-    return rows.join(taken, "__row").withColumn("__time", F.explode(F.array_repeat(F.lit(1), times))).select(*docs.columns)
+    times = F.when(word_count("text") == 0, 1).otherwise(F.coalesce(F.round(F.try_divide("__taken", word_count("text"))).cast("int"), F.lit(0)))
+    return rows.join(taken, "__row", "left").withColumn("__time", F.explode(F.array_repeat(F.lit(1), times))).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

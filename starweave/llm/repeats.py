@@ -21,11 +21,11 @@ EDGE = 4
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
 _r = np.random.default_rng(21)
-BYTE, PLACE, STEP = (_r.integers(1, 2**63, n).astype(np.uint64) * np.uint64(2) + np.uint64(1) for n in (256, 1 << 14, 32))
+BYTE, PLACE, STEP, SECOND = (_r.integers(1, 2**63, n).astype(np.uint64) * np.uint64(2) + np.uint64(1) for n in (256, 1 << 14, 32, 256))
 
 
-def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit code for each word of the texts, end to end, and each text's number of words."""
+def word_codes(data: np.ndarray, offsets: np.ndarray, byte: np.ndarray = BYTE) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit code for each word of the texts, end to end, and each text's number of words. ``byte`` gives the codes of bytes."""
     codes, counts = [], np.zeros(len(offsets) - 1, np.int64)
     i = 0
     while i < len(data):
@@ -42,7 +42,10 @@ def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
             b, inside = b[starts[0]:], inside[starts[0]:]
             at = starts - starts[0]
             place = np.arange(len(b)) - np.repeat(at, np.diff(np.append(at, len(b))))
-            codes.append(np.add.reduceat(np.where(inside, BYTE[b] * PLACE[place % len(PLACE)], np.uint64(0)), at))
+            factor = PLACE[place % len(PLACE)]
+            if place.max() >= len(PLACE):
+                factor = factor * STEP[0] ** (place // len(PLACE)).astype(np.uint64)
+            codes.append(np.add.reduceat(np.where(inside, byte[b] * factor, np.uint64(0)), at))
             counts += np.bincount(np.searchsorted(offsets, starts + i, "right") - 1, minlength=len(counts))
         i = end
     codes = np.concatenate(codes) if codes else np.zeros(0, np.uint64)
@@ -104,7 +107,8 @@ def remove_repeats(docs: DataFrame, *, width: int = 20, doc_id: str = "doc_id",
     each such window. Where several windows of a chunk have one code, all but the
     first are settled there; first ones meet those of the other chunks in a shuffle
     by code. A passage that a third of all documents share thus sends one window a
-    chunk, not one a document.
+    chunk, not one a document. Windows are equal if two codes of 64 bits are, which
+    start from different codes of their bytes.
     """
     rows = placed(docs, doc_id, text)
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -127,9 +131,10 @@ def remove_repeats(docs: DataFrame, *, width: int = 20, doc_id: str = "doc_id",
     def grow(documents: pa.Table, repeated: pa.Table) -> pa.Table:
         known = np.sort(repeated.column("prefix").to_numpy()).view(np.uint64)
         known.sort()
-        ids, at, nodes, base = [], [], [], 0
+        ids, at, nodes, checks, base = [], [], [], [], 0
         for _, doc, sizes, data in unpacked(documents):
-            codes, counts = word_codes(np.frombuffer(data, np.uint8), np.concatenate([[0], np.cumsum(sizes)]))
+            text = np.frombuffer(data, np.uint8), np.concatenate([[0], np.cumsum(sizes)])
+            codes, counts = word_codes(*text)
             starts, prefix, _ = windows(codes, counts, width)
             if len(known):
                 starts = starts[known[np.minimum(np.searchsorted(known, prefix), len(known) - 1)] == prefix]
@@ -138,22 +143,24 @@ def remove_repeats(docs: DataFrame, *, width: int = 20, doc_id: str = "doc_id",
                 ids.append(doc.take(pa.array(row)))
                 at.append(((row + base) << 32) + starts - first[row])
                 nodes.append(deep_nodes(codes, starts, width))
+                checks.append(deep_nodes(word_codes(*text, SECOND)[0], starts, width))
             base += len(doc)
         chunk = documents.column("chunk")[0].as_py() if documents.num_rows else 0
         found = pa.table({"doc_id": pa.chunked_array(ids, documents.schema.field("ids").type.value_type), "at": np.concatenate(at) if at else np.zeros(0, np.int64),
-                          "node": (np.concatenate(nodes) if nodes else np.zeros(0, np.uint64)).view(np.int64)})
+                          **{name: (np.concatenate(v) if v else np.zeros(0, np.uint64)).view(np.int64) for name, v in (("node", nodes), ("check", checks))}})
         found = found.take(pa.compute.sort_indices(found, sort_keys=[("doc_id", "ascending"), ("at", "ascending")], null_placement="at_start"))
-        node = found.column("node").to_numpy()
-        _, first = np.unique(node, return_index=True)
-        later = np.ones(len(node), bool)
-        later[first] = False
+        node, check = found.column("node").to_numpy(), found.column("check").to_numpy()
+        order = np.lexsort((check, node))
+        later = np.zeros(len(node), bool)
+        later[order[1:]] = (node[order[1:]] == node[order[:-1]]) & (check[order[1:]] == check[order[:-1]])
+        first = np.flatnonzero(~later)
         # Later ones are settled: neighbouring windows make one row without a node.
         done = np.sort(found.column("at").to_numpy()[later])
         cut = np.flatnonzero(np.concatenate([[True], done[1:] != done[:-1] + 1])) if len(done) else np.zeros(0, np.int64)
         ahead = found.take(pa.array(first))
         n = np.concatenate([np.ones(len(first), np.int64), np.diff(np.append(cut, len(done)))])
         return pa.table({
-            "node": pa.concat_arrays([ahead.column("node").combine_chunks(), pa.nulls(len(cut), pa.int64())]),
+            **{name: pa.concat_arrays([ahead.column(name).combine_chunks(), pa.nulls(len(cut), pa.int64())]) for name in ("node", "check")},
             "doc_id": pa.concat_arrays([ahead.column("doc_id").combine_chunks(), pa.nulls(len(cut), ahead.schema.field("doc_id").type)]),
             "chunk": np.full(len(n), chunk), "at": np.concatenate([ahead.column("at").to_numpy(), done[cut]]), "n": n.astype(np.int32)})
 
@@ -188,8 +195,8 @@ def remove_repeats(docs: DataFrame, *, width: int = 20, doc_id: str = "doc_id",
     repeated = every.withColumn("n", F.count("*").over(Window.partitionBy("prefix"))).where("n > 1 or again").select("prefix", "chunk")
     documents = rows.mapInArrow(texts, packed_schema(rows))
     found = stored(documents.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(
-        grow, f"node long, doc_id {kind}, chunk long, at long, n int"), "repeated-suffixes")
+        grow, f"node long, check long, doc_id {kind}, chunk long, at long, n int"), "repeated-suffixes")
     place = F.struct("doc_id", "chunk", "at")
-    ahead = found.where("node is not null").withColumn("first", F.min(place).over(Window.partitionBy("node")))
+    ahead = found.where("node is not null").withColumn("first", F.min(place).over(Window.partitionBy("node", "check")))
     removed = ahead.where(place != F.col("first")).select("chunk", "at", "n").union(found.where("node is null").select("chunk", "at", "n"))
     return documents.groupBy("chunk").cogroup(removed.groupBy("chunk")).applyInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, kept string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -88,23 +89,8 @@ def _visited(cells: pa.ListArray, homes: np.ndarray) -> np.ndarray:
     return out
 
 
-def near_duplicate_vectors(rows: DataFrame, *, cosine: float = 0.93, vec_id: str = "vec_id", vector: str = "embedding",
-                           label: str = "label", recall: float = 0.98) -> DataFrame:
-    """(``vec_id``, ``n_links``, ``component_id``, ``kept``) of each vector.
-
-    Vectors of one label link at ``cosine`` or more. Rows without a label, and
-    vectors that are null, zero, not finite or of an uncommon length, link with
-    nothing. Equal vectors are one node with a count. Two codebooks, learnt on a
-    bounded sample for the halves of the vectors, form a grid of cells; every
-    vector is stored in its own cell and visits the nearest cells up to ``recall``
-    of the neighbours at the limit itself (nearer ones are met more often). Each
-    pair that meets is verified once, in double precision, and counts for both of
-    its vectors, also if only one of them visits the other. Full cells are split
-    into blocks, so a large group of near copies is spread over tasks, and a block
-    reports counts and a spanning set of links, not its pairs.
-    """
-    ids = rows.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(vector).alias("v"))
-    good, length = usable_vectors(ids.where("label is not null"), "v")
+def _linked(good: DataFrame, length: int, cosine: float, recall: float) -> DataFrame:
+    """(``l``, ``w``, ``n_links``, ``component_id``) of the labels and vectors, all of one length, that link with others."""
     nodes = stored(good.groupBy("label", "v").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vector-nodes")
     total = nodes.count()
     if total and length > 1:
@@ -165,8 +151,25 @@ def near_duplicate_vectors(rows: DataFrame, *, cosine: float = 0.93, vec_id: str
     met = stored(members.union(askers).groupBy("label", "cell", "mine", "theirs").applyInArrow(meet, "node long, other long, found long"), "vector-links")
     counts = met.groupBy("node").agg(F.sum("found").alias("found"))
     group = components(met.select(F.col("node").alias("a"), F.col("other").alias("b")))
-    linked = nodes.join(counts, "node", "left").join(group, "node", "left").where("component is not null or copies > 1").select(
+    return nodes.join(counts, "node", "left").join(group, "node", "left").where("component is not null or copies > 1").select(
         F.col("label").alias("l"), F.col("v").alias("w"), (F.coalesce("found", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
+
+def near_duplicate_vectors(rows: DataFrame, *, cosine: float = 0.93, vec_id: str = "vec_id", vector: str = "embedding",
+                           label: str = "label", recall: float = 0.98) -> DataFrame:
+    """(``vec_id``, ``n_links``, ``component_id``, ``kept``) of each vector.
+
+    Vectors of one label and length link at ``cosine`` or more. Rows without a label,
+    and vectors that are null, zero or not finite, link with nothing. Equal vectors are one node with a count. Two codebooks, learnt on a
+    bounded sample for the halves of the vectors, form a grid of cells; every
+    vector is stored in its own cell and visits the nearest cells up to ``recall``
+    of the neighbours at the limit itself (nearer ones are met more often). Each
+    pair that meets is verified once, in double precision, and counts for both of
+    its vectors, also if only one of them visits the other. Full cells are split
+    into blocks, so a large group of near copies is spread over tasks, and a block
+    reports counts and a spanning set of links, not its pairs.
+    """
+    ids = rows.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(vector).alias("v"))
+    linked = reduce(DataFrame.union, [_linked(*part, cosine, recall) for part in usable_vectors(ids.where("label is not null"), "v")])
     return ids.join(linked, (F.col("label") == F.col("l")) & (F.col("v") == F.col("w")), "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
         "kept", F.col("vec_id") == F.col("component_id"))

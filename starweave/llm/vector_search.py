@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -89,19 +90,8 @@ class ProjectedTree:
         return self.rows[rows], products
 
 
-def nearest_vectors(rows: DataFrame, queries: DataFrame, *, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding", recall: float = 0.97) -> DataFrame:
-    """(``query_id``, ``rank``, ``vec_id``, ``score``): about the ``k`` largest inner products for each query, nearest first.
-
-    Equal scores go by the smaller id, and a query does not find its own row.
-    Vectors that are null, zero, not finite or of an uncommon length take no part.
-    All rows are dealt to blocks, each block builds its own tree and answers all
-    queries in chunks, and the blocks' answers are merged. Equal vectors are one
-    point with its ``k`` + 1 smallest ids, which is all that any query can return.
-    """
-    good, length = usable_vectors(rows.select(F.col(vec_id).alias("id"), F.col(vector).alias("v")), "v")
-    asked = queries.select(F.col(vec_id).alias("id"), F.col(vector).alias("v"))
-    asked, n = usable_vectors(asked, "v")
-    asked = asked.where(F.lit(n == length))
+def _nearest(good: DataFrame, asked: DataFrame, k: int, recall: float) -> DataFrame:
+    """The answer for rows (``id``, ``v``) and queries of one length."""
     first = Window.partitionBy("v").orderBy("id")
     points = stored(good.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1).groupBy("v").agg(
         F.min("id").alias("id"), F.array_sort(F.collect_list("id")).alias("ids")), "search-points")
@@ -130,3 +120,19 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, *, k: int = 20, vec_id:
     each = found.join(points.select(F.col("id").alias("point"), "ids"), "point").select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id <> query_id")
     final = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return each.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest_vectors(rows: DataFrame, queries: DataFrame, *, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding", recall: float = 0.97) -> DataFrame:
+    """(``query_id``, ``rank``, ``vec_id``, ``score``): about the ``k`` largest inner products for each query, nearest first.
+
+    Equal scores go by the smaller id, and a query does not find its own row.
+    Vectors that are null, zero or not finite take no part; the others are searched
+    among those of their own length.
+    All rows are dealt to blocks, each block builds its own tree and answers all
+    queries in chunks, and the blocks' answers are merged. Equal vectors are one
+    point with its ``k`` + 1 smallest ids, which is all that any query can return.
+    """
+    good, asked = (df.select(F.col(vec_id).alias("id"), F.col(vector).alias("v")) for df in (rows, queries))
+    parts = {length: part for part, length in usable_vectors(asked, "v")}
+    found = [_nearest(part, parts[length], k, recall) for part, length in usable_vectors(good, "v") if length in parts]
+    return reduce(DataFrame.union, found) if found else _nearest(good.limit(0), asked.limit(0), k, recall)

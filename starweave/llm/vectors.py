@@ -22,9 +22,9 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & F.coalesce(finite & F.exists(wide, lambda v: v != 0), F.lit(False))
 
 
-def usable_vectors(rows: DataFrame, vector: str) -> tuple[DataFrame, int]:
-    """The rows whose vectors can be compared, and their length: the most common one; others are left out."""
+def usable_vectors(rows: DataFrame, vector: str) -> list[tuple[DataFrame, int]]:
+    """The rows whose vectors can be compared, apart for each length of vector; without any, one empty part of length 0."""
     good = rows.where(_usable(F.col(vector)))
-    sizes = good.groupBy(F.size(vector).alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    length = sizes[0]["n"] if sizes else 0
-    return good.where(F.size(vector) == length), length
+    # At most one row for each length.
+    sizes = sorted(r["n"] for r in good.select(F.size(vector).alias("n")).distinct().collect())
+    return [(good.where(F.size(vector) == n), n) for n in sizes or [0]]

@@ -16,3 +16,10 @@ def test_documents_that_share_an_id_or_have_none_are_kept(spark):
     assert sorted(r.text for r in masked.collect()) == [t[:t.index("madeup")] + "<secret>" for t in texts]
     mixed = corpus_pipeline.mix_sources(spark, stored(masked, "masked"), "").collect()
     assert {r.text for r in mixed} == {r.text for r in masked.collect()} and {r.doc_id for r in mixed} == set(ids)
+
+
+def test_documents_without_words_stay(spark):
+    texts = ["", None, " \n", "some words here", "and some more of them"]
+    docs = stored(spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string"), "made-up")
+    assert {r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()} == set(range(5))
+    assert corpus_pipeline.mix_sources(spark, stored(docs.where("doc_id < 3"), "wordless"), "").count() == 3

@@ -57,3 +57,13 @@ def test_nearest_by_inner_product(spark):
         assert len(found[q]) == 20
         hits += len(set(best) & set(found[q]))
     assert hits >= 0.9 * 20 * 30
+
+
+def test_each_length_of_vector_is_compared(spark):
+    r = np.random.default_rng(9)
+    rows = [(i, r.normal(size=8).tolist(), 1) for i in range(50)] + [(i, [1.0, 2.0, i % 2 * 9.0], 1) for i in range(60, 64)] + [(70, [3.0], 1)]
+    table = stored(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), "made-up")
+    found = {x.vec_id: (x.n_links, x.component_id) for x in vector_dedup.near_duplicate_vectors(table).collect()}
+    assert len(found) == 55 and [found[i] for i in (60, 61, 62, 63, 70)] == [(1, 60), (1, 61), (1, 60), (1, 61), (0, 70)]
+    near = vector_search.nearest_vectors(table, table.where("vec_id in (1, 60, 70)"), k=2).orderBy("query_id", "rank").collect()
+    assert [(x.query_id, x.rank, x.vec_id, x.score) for x in near if x.query_id > 1] == [(60, 1, 61, 5.0), (60, 2, 62, 5.0)] and len(near) == 4
