@@ -12,16 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from starweave.llm.byte_pairs import split
 from starweave.llm.common import ragged, text_bytes
 from starweave.session import stored
 
-BYTES_AT_ONCE = 8 << 20
-TOKENS_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 5 << 20
 LANE_BYTES = 1024
 MARK = "▁"
 
@@ -129,15 +127,8 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values.astype(np.int32)))
 
 
-def align(docs: DataFrame, ranks: dict[bytes, int], model: bytes, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``doc_id``, ``a_ids``, ``b_ids``, ``a_counts``, ``b_counts``): the tokens of each text by two tokenizers, in groups.
-
-    A is a byte-level BPE (``ranks``) of the text after a space, B a sentencepiece
-    ``model``, which adds that space itself. Groups end where an A and a B token end at
-    the same byte: group g has ``a_counts[g]`` tokens of A and ``b_counts[g]`` of B.
-    Null and empty texts have no tokens, nor has a text whose bytes the tokens of
-    either side do not give back. Repeated rows and null ids stay as they are.
-    """
+def _aligner(docs: DataFrame, ranks: dict[bytes, int], model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for tasks: batches of (``doc_id``, ``text``) to batches of alignments, each of at most ``BYTES_AT_ONCE`` of text."""
     shared = docs.sparkSession.sparkContext.broadcast((ranks, model))  # as large as the vocabularies
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,13 +163,26 @@ def align(docs: DataFrame, ranks: dict[bytes, int], model: bytes, *, doc_id: str
                 length = pc.binary_length(texts).to_numpy() * right
                 i, j = lockstep(np.cumsum(a_size[a]), np.cumsum(b_size[b]), np.cumsum(length) - length)
                 groups = np.diff(np.searchsorted(i, np.append(0, np.cumsum(n_a))))
+                del texts, given, right
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), _lists(a, n_a), _lists(b, n_b), _lists(np.diff(i, prepend=-1), groups), _lists(np.diff(j, prepend=-1), groups)],
                     ["doc_id", "a_ids", "b_ids", "a_counts", "b_counts"])
 
+    return aligned
+
+
+def align(docs: DataFrame, ranks: dict[bytes, int], model: bytes, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(``doc_id``, ``a_ids``, ``b_ids``, ``a_counts``, ``b_counts``): the tokens of each text by two tokenizers, in groups.
+
+    A is a byte-level BPE (``ranks``) of the text after a space, B a sentencepiece
+    ``model``, which adds that space itself. Groups end where an A and a B token end at
+    the same byte: group g has ``a_counts[g]`` tokens of A and ``b_counts[g]`` of B.
+    Null and empty texts have no tokens, nor has a text whose bytes the tokens of
+    either side do not give back. Repeated rows and null ids stay as they are.
+    """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(aligned, f"doc_id {kind}, a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>")
+    return rows.mapInArrow(_aligner(docs, ranks, model), f"doc_id {kind}, a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>")
 
 
 def _written(a_ids: pa.Array, b_ids: pa.Array, a_counts: pa.Array, b_counts: pa.Array) -> Iterator[bytes]:
@@ -197,43 +201,38 @@ def _written(a_ids: pa.Array, b_ids: pa.Array, a_counts: pa.Array, b_counts: pa.
     return (data[i:max(i, j - 1)].tobytes() for i, j in zip(at[:-1], at[1:]))
 
 
-@F.arrow_udf(StringType())
-def groups_digest(a_ids: pa.Array, b_ids: pa.Array, a_counts: pa.Array, b_counts: pa.Array) -> pa.Array:
-    """SHA-256 of each alignment written as ``a1,a2|b1;a3|b2,b3``; an alignment without tokens gives an empty string."""
-    lists = a_ids, b_ids, a_counts, b_counts
-    parts = (_written(*[x.slice(i, j - i) for x in lists]) for i, j in _slices(pc.list_value_length(a_ids).to_numpy(), TOKENS_AT_ONCE))
-    return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in chain.from_iterable(parts)], pa.string())
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """``aligned`` with how often the corpus has each row's links, in place of the columns of tokens and groups.
+def link_counts(docs: DataFrame, ranks: dict[bytes, int], model: bytes, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Aligns each text as ``align`` does and tells how often the corpus has its links.
 
     Each group ends with a link of an A and a B token. ``n_a``, ``n_b`` and ``n_links``
-    count a row's tokens and links. ``count_sum`` adds up, over its links, how many links
+    count a text's tokens and links. ``count_sum`` adds up, over its links, how many links
     of the whole corpus have the same pair of ids, and ``n_best`` counts the links whose
-    pair is the most frequent one of its B id, ties included. Other columns stay.
+    pair is the most frequent one of its B id, ties included. ``groups_sha256`` is the
+    SHA-256 of the alignment written as ``a1,a2|b1;a3|b2,b3``, or empty without tokens.
 
-    Rows are stored in chunks, each with its distinct pairs. Only these meet the
+    Texts are stored in chunks, each with its distinct pairs. Only these meet the
     corpus' counts, so a frequent pair sends one row a chunk and not one an occurrence.
     """
-    tokens = ["a_ids", "b_ids", "a_counts", "b_counts"]
-    kept = [f for f in aligned.schema if f.name not in tokens]
-    inner = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in kept)
-    chunk = f"rows array<struct<{inner}>>, n_a array<int>, n_b array<int>, n_links array<int>, links binary, pairs array<bigint>, times array<bigint>"
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    aligned = _aligner(docs, ranks, model)
+    per_text = ["doc_id", "groups_sha256", "n_a", "n_b", "n_links"]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, j - i) for b in batches for i, j in _slices(pc.list_value_length(b.column("a_counts")).to_numpy(), 2 * TOKENS_AT_ONCE)):
-            a, b, n, m = (batch.column(c) for c in tokens)
+        for batch in aligned(batches):
+            lists = [batch.column(c) for c in ("a_ids", "b_ids", "a_counts", "b_counts")]
+            a, b, n, m = lists
+            digests = pa.array([hashlib.sha256(t).hexdigest() if t else "" for t in _written(*lists)], pa.string())
             last_a, last_b = (ids.flatten().to_numpy()[np.cumsum(sizes.flatten().to_numpy()) - 1].astype(np.int64) for ids, sizes in ((a, n), (b, m)))
             pairs, links, times = np.unique(last_b << 32 | last_a, return_inverse=True, return_counts=True)
-            rows = pa.StructArray.from_arrays([batch.column(f.name) for f in kept], [f.name for f in kept])
-            one = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in (
-                rows, *[pc.list_value_length(c) for c in (a, b, n)], pa.array(pairs), pa.array(times))]
             # The four bytes of the numbers lie in planes: the higher ones are nearly constant.
             data = pa.compress(links.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
-            yield pa.RecordBatch.from_arrays([*one[:4], pa.array([data]), *one[4:]], ["rows", "n_a", "n_b", "n_links", "links", "pairs", "times"])
+            values = [batch.column("doc_id"), digests, *[pc.list_value_length(c) for c in (a, b, n)], pa.array(pairs), pa.array(times)]
+            one = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values]
+            yield pa.RecordBatch.from_arrays([*one, pa.array([data])], [*per_text, "pairs", "times", "links"])
 
-    chunks = stored(aligned.mapInArrow(packed, chunk).withColumn("chunk", F.monotonically_increasing_id()), "aligned-chunks")
+    chunk = f"doc_id array<{kind}>, groups_sha256 array<string>, n_a array<int>, n_b array<int>, n_links array<int>, pairs array<bigint>, times array<bigint>, links binary"
+    chunks = stored(rows.mapInArrow(packed, chunk).withColumn("chunk", F.monotonically_increasing_id()), "aligned-chunks")
     pairs = chunks.select("chunk", F.explode(F.arrays_zip("pairs", "times")).alias("p")).select("chunk", F.col("p.pairs").alias("pair"), F.col("p.times").alias("times"))
     b_id = F.shiftright("pair", 32)
     known = stored(pairs.groupBy("pair").agg(F.sum("times").alias("count")), "link-counts")
@@ -242,19 +241,15 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     answers = pairs.select(F.col("chunk").alias("to"), "pair").join(known, "pair")
 
     def counted(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        row = {c: documents.column(c).combine_chunks().flatten() for c in ("rows", "n_a", "n_b", "n_links")}
+        row = {c: documents.column(c).combine_chunks().flatten() for c in per_text}
         answers = answers.take(pc.sort_indices(answers.column("pair")))
         size = int(pc.sum(row["n_links"]).as_py() or 0)
         planes = pa.decompress(documents.column("links")[0].as_py(), decompressed_size=4 * size, codec="zstd", asbytes=True)
         links = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
         ends = np.append(0, np.cumsum(row["n_links"].to_numpy()))
         sums = [np.diff(np.append(0, np.cumsum(answers.column(c).to_numpy().astype(np.int64)[links]))[ends]) for c in ("best", "count")]
-        names = [f.name for f in kept]
-        return pa.table([*row["rows"].flatten(), *[row[c].cast(pa.int64()) for c in ("n_a", "n_b", "n_links")], *map(pa.array, sums)],
-                        [*names, "n_a", "n_b", "n_links", "n_best", "count_sum"])
-
-    schema = aligned.select(*[f.name for f in kept]).schema
-    for name in ("n_a", "n_b", "n_links", "n_best", "count_sum"):
-        schema = schema.add(name, "long")
-    documents = chunks.drop("pairs", "times")
-    return documents.groupBy("chunk").cogroup(answers.groupBy("to")).applyInArrow(counted, schema)
+        return pa.table([*[row[c] if c in per_text[:2] else row[c].cast(pa.int64()) for c in per_text], *map(pa.array, sums)], [*per_text, "n_best", "count_sum"])
+
+    documents = chunks.select("chunk", *per_text, "links")
+    return documents.groupBy("chunk").cogroup(answers.groupBy("to")).applyInArrow(
+        counted, f"doc_id {kind}, groups_sha256 string, n_a long, n_b long, n_links long, n_best long, count_sum long")

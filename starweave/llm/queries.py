@@ -102,7 +102,5 @@ def token_alignment(spark: SparkSession, tables: str, byte_level: str | None = N
     ranks = alignment.load_byte_level(byte_level or os.path.join(folder, "byte_bpe_50k.json"))
     with open(pieces or os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    aligned = alignment.align(_documents(spark, tables), ranks, model)
-    digest = alignment.groups_digest("a_ids", "b_ids", "a_counts", "b_counts")
-    return alignment.link_counts(aligned.withColumn("groups_sha256", digest)).select(
+    return alignment.link_counts(_documents(spark, tables), ranks, model).select(
         "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")

@@ -60,6 +60,17 @@ def test_alignment_equals_a_plain_merge(spark, monkeypatch, lane):
     assert [found[i] for i in range(len(TEXTS))] == plain(TEXTS)
 
 
+def test_groups_of_tokens(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    docs = spark.createDataFrame([(None, "unbelievable 日本"), (7, None)], "key long, body string")
+    found = {r.doc_id: r for r in alignment.align(docs, alignment.load_byte_level(os.path.join(folder, "byte_bpe_50k.json")), model, doc_id="key", text="body").collect()}
+    one = found[None]
+    assert sum(one.a_counts) == len(one.a_ids) > 0 and sum(one.b_counts) == len(one.b_ids) > 0 and len(one.a_counts) == len(one.b_counts)
+    assert found[7].a_ids == found[7].b_ids == found[7].a_counts == []
+
+
 def test_no_documents(spark):
     folder = new_work_dir(spark, "made-up")
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
