@@ -19,7 +19,7 @@ from starweave.llm.byte_pairs import split
 from starweave.llm.common import ragged, text_bytes
 from starweave.session import stored
 
-BYTES_AT_ONCE = 5 << 20
+BYTES_AT_ONCE = 2 << 20
 LANE_BYTES = 1024
 MARK = "▁"
 
@@ -230,6 +230,8 @@ def link_counts(docs: DataFrame, ranks: dict[bytes, int], model: bytes, *, doc_i
             values = [batch.column("doc_id"), digests, *[pc.list_value_length(c) for c in (a, b, n)], pa.array(pairs), pa.array(times)]
             one = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in values]
             yield pa.RecordBatch.from_arrays([*one, pa.array([data])], [*per_text, "pairs", "times", "links"])
+            del batch, lists, a, b, n, m, links, values, one
+            pa.default_memory_pool().release_unused()
 
     chunk = f"doc_id array<{kind}>, groups_sha256 array<string>, n_a array<int>, n_b array<int>, n_links array<int>, pairs array<bigint>, times array<bigint>, links binary"
     chunks = stored(rows.mapInArrow(packed, chunk).withColumn("chunk", F.monotonically_increasing_id()), "aligned-chunks")
