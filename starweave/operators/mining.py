@@ -67,6 +67,42 @@ def customer_value_scores(lines: DataFrame, parts: int = 5) -> DataFrame:
     return customers.select("customer_id", *scores.values(), *[shares_below(customers, c, parts).cast("int").alias(s) for s, c in scores.items()])
 
 
+def customer_retention(lines: DataFrame) -> DataFrame:
+    """For the customers of each first month, how many buy again in each later month, and for how much.
+
+    Lines are added up per customer and month first, which leaves a customer one row a
+    month. Months without buyers are shown too: the grid of months is bounded by the
+    span of the orders. Lines without a date or customer are left out.
+    """
+    bought = distinct_lines(lines.where("customer_id is not null and order_date is not null").select("row_id", "customer_id", "order_date", "sales"))
+    months = stored(bought.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(F.sum("sales").alias("sales")), "customer-months")
+    first = months.groupBy("customer_id").agg(F.min("month").alias("first_month"))
+
+    def later(month: Column) -> Column:
+        return F.months_between(month, "first_month").cast("int")
+
+    seen = months.join(first, "customer_id").groupBy("first_month", later(F.col("month")).alias("months_later")).agg(
+        F.count("*").alias("buyers"), F.sum("sales").alias("sales"))
+    last = months.agg(F.max("month").alias("last"))
+    grid = first.groupBy("first_month").agg(F.count("*").alias("customers")).join(F.broadcast(last)).select(
+        "first_month", "customers", F.explode(F.sequence(F.lit(0), later(F.col("last")))).alias("months_later"))
+    return grid.join(seen, ["first_month", "months_later"], "left").select(
+        "first_month", "months_later", "customers", F.coalesce("buyers", F.lit(0)).alias("buyers"), F.coalesce("sales", F.lit(0)).cast("decimal(20,2)").alias("sales"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH lines AS (SELECT DISTINCT ON (row_id) * FROM order_lines),
+m AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, sales FROM lines
+      WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS first_month FROM m GROUP BY 1),
+g AS (SELECT first_month, count(*) AS customers FROM f GROUP BY 1),
+x AS (SELECT first_month, customers, CAST(unnest(range(datediff('month', first_month, (SELECT max(month) FROM m)) + 1)) AS INTEGER) AS months_later FROM g)
+SELECT x.first_month, x.months_later, x.customers, count(DISTINCT b.customer_id) AS buyers,
+       CAST(coalesce(sum(b.sales), 0) AS DECIMAL(20,2)) AS sales
+FROM x LEFT JOIN (m JOIN f USING (customer_id)) b
+  ON b.first_month = x.first_month AND datediff('month', b.first_month, b.month) = x.months_later GROUP BY ALL
+"""
+
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
 WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
 n AS (SELECT count(DISTINCT order_id) AS n FROM b),

@@ -80,6 +80,14 @@ def upsert_late_lines(store: TableStore, late: DataFrame) -> DataFrame:
     return store.publish("landing", L.merge_late_lines(store.read("landing"), late), key=["row_id"])
 
 
+def merge_checked_late_lines(store: TableStore, *feeds: DataFrame) -> DataFrame:
+    """Set late lines that fail the landing table's checks aside with their reasons, merge the others; returns the former."""
+    good, bad = L.split_late_lines(*feeds)
+    quarantine = store.publish("late_lines_quarantine", bad)
+    upsert_late_lines(store, good)
+    return quarantine
+
+
 # ---------------------------------------------------------------- normalisation
 
 ENTITY_TABLES = ["customer_personal_info", "shipment_address", "product_description", "product_orders", "product_sales"]

@@ -49,6 +49,15 @@ def late_lines_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.append_late_lines(store, L.read_table(spark, tables_dir, "late_lines"))
 
 
+def late_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late lines of both feeds that fail the landing table's checks; the others are merged into the stored landing table."""
+    from starweave.plans import jobs as J
+
+    store = _store(spark, "late-quarantine")
+    J.store_landing(store, L.landing_lines(spark, tables_dir))
+    return J.merge_checked_late_lines(store, *[L.read_table(spark, tables_dir, name) for name in ("late_lines", "late_feed")])
+
+
 def late_lines_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the landing table with the latest arrival of each line."""
     lines = L.merge_late_lines(L.landing_lines(spark, tables_dir), L.read_table(spark, tables_dir, "late_lines"))
@@ -431,6 +440,16 @@ def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.customer_value_scores(L.landing_lines(spark, tables_dir))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mining.customer_retention(L.landing_lines(spark, tables_dir))
+
+
+def late_lines_labels_at_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return relabel.labels_at_arrival(
+        w.table("late_lines"), w.customers, normalize.extract_products(w.lines), w.table("customer_updates"), w.table("product_updates"))
+
+
 def open_order_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
     return backlog.open_order_backlog(w.lines, w.calendar)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,6 +99,19 @@ def conform_landing(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passed, failed
 
 
+def split_late_lines(*feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Late lines of several feeds as (rows to merge, rows that fail the landing table's checks with their ``reasons``).
+
+    Values stay as they were sent. ``feed_id`` is null where a feed has none.
+    """
+    columns = ["feed_id", *LANDING_COLUMNS, "arrived_at"]
+    rows = [f if "feed_id" in f.columns else f.withColumn("feed_id", F.lit(None).cast("long")) for f in feeds]
+    late = reduce(DataFrame.unionByName, [f.select(*columns) for f in rows])
+    faults = F.array_sort(F.array_distinct(F.transform(_violation_structs(late), lambda v: F.concat(v["column_name"], F.lit(":"), v["rule"]))))
+    tagged = late.withColumn("reasons", faults)
+    return tagged.where(F.size("reasons") == 0).select(*columns), tagged.where(F.size("reasons") > 0)
+
+
 def landing_violations(df: DataFrame) -> DataFrame:
     """One row per distinct (row_id, column_name, rule) violated by some line."""
     return (
@@ -158,6 +173,16 @@ _CHECKS_SQL = """
    OR length(order_priority) > 255)
 """
 
+LATE_LINES_QUARANTINE_SQL = """
+WITH late AS (SELECT NULL AS feed_id, * FROM late_lines UNION ALL BY NAME SELECT * FROM late_feed)
+SELECT * FROM (SELECT late.*, list_sort(list_filter([
+""" + ",\n".join(
+    [f"  CASE WHEN {c} IS NULL THEN '{c}:not_null' END" for c in REQUIRED_COLUMNS]
+    + [f"  CASE WHEN length({c}) > {n} THEN '{c}:max_length' END" for c, n in ((c, text_width(c)) for c in TEXT_COLUMNS)]
+) + """
+  ], lambda x: x IS NOT NULL)) AS reasons FROM late) WHERE len(reasons) > 0
+"""
+
 LANDING_DEDUPE_SQL = "SELECT DISTINCT * FROM order_lines"
 
 LANDING_CONFORM_SQL = f"""

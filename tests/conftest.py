@@ -12,7 +12,7 @@ import pytest
 
 from starweave.session import local_session
 
-TABLES = ["order_lines", "late_lines", "retractions", "product_updates", "customer_updates", "order_updates"]
+TABLES = ["order_lines", "late_lines", "retractions", "product_updates", "customer_updates", "order_updates", "late_feed"]
 
 
 def data_dir(sf: str) -> str:
