@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -49,14 +50,16 @@ def _byte(value: Column, i: int) -> Column:
 def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Pairs (``a``, ``b``) of different fingerprints ``fp`` at most ``max_bits`` (up to 3) bits apart.
 
-    Such a pair shares at least 8 - ``max_bits`` of its 8 positional bytes, so at
-    least three of these lie in the same half. The inverted index therefore lists
-    each fingerprint under every three bytes of a half (8 keys), which keeps its
-    lists short. Pairs from the lists are tallied: those that share too few bytes
-    go, the others are verified bit by bit.
+    Such a pair differs in at most three of its 8 positional bytes. Any three
+    positions lie in one of the 14 sets of four whose numbers cancel out under
+    exclusive or, and the other four form such a set too. The inverted index
+    therefore lists each fingerprint under the four bytes of each set, and every pair
+    sought meets in a list. With keys of 32 bits the lists stay short. Pairs
+    from the lists are tallied: those that share fewer than 8 - ``max_bits``
+    bytes go, the others are verified bit by bit.
     """
-    triples = [tuple(h + i for i in range(4) if i != out) for h in (0, 4) for out in range(4)]
-    keys = F.array(*[F.lit(n).cast("long") * 2**24 + sum(_byte(F.col("fp"), i) * 256**k for k, i in enumerate(t)) for n, t in enumerate(triples)])
+    sets = [q for q in combinations(range(8), 4) if q[0] ^ q[1] ^ q[2] ^ q[3] == 0]
+    keys = F.array(*[F.lit(n).cast("long") * 2**32 + sum(_byte(F.col("fp"), i) * 256**k for k, i in enumerate(q)) for n, q in enumerate(sets)])
     index = prints.select("fp", F.explode(keys).alias("key"))
     other = index.select(F.col("fp").alias("b"), "key")
     apart = F.col("fp").bitwiseXOR(F.col("b"))
