@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.keys import sequence_number
@@ -38,6 +38,32 @@ def products_bought_together(lines: DataFrame, min_orders: int = 2) -> DataFrame
         "way.product_id", "way.other_product_id", "orders_both", (F.col("orders_both") / F.lit(max(n_orders, 1))).alias("support"), "way.confidence", "lift")
 
 
+def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 2) -> DataFrame:
+    """The ``k`` products each customer is most likely to want, with the product bought that speaks most for each.
+
+    A candidate is paired with something that the customer bought and was never bought
+    by them. It counts with its best pair: the greatest confidence, then the most
+    shared orders, then the smallest id. Of a product's partners, ranked in this order,
+    a customer with m products needs only the first k + m: at most m of them are bought
+    already, and the other k come before any later partner. So no join result holds
+    every partner of every product bought.
+    """
+    pairs = products_bought_together(lines, min_orders).select("product_id", "other_product_id", "confidence", "orders_both")
+    best_first = [F.desc("confidence"), F.desc("orders_both")]
+    ranked = stored(pairs.withColumn("place", F.row_number().over(Window.partitionBy("product_id").orderBy(*best_first, "other_product_id"))), "partners")
+    bought = stored(lines.select("customer_id", "product_id").where("customer_id is not null and product_id is not null").distinct(), "bought")
+    held = bought.groupBy("customer_id").agg(F.count("*").alias("held"))
+    offers = bought.join(held, "customer_id").join(ranked, "product_id").where(F.col("place") <= F.col("held") + k)
+    best = offers.groupBy("customer_id", "other_product_id").agg(F.min(F.struct(
+        (-F.col("confidence")).alias("confidence"), (-F.col("orders_both")).alias("orders_both"), "product_id")).alias("best"))
+    fresh = best.join(bought.withColumnRenamed("product_id", "other_product_id"), ["customer_id", "other_product_id"], "left_anti").select(
+        "customer_id", F.col("other_product_id").alias("product_id"), F.col("best.product_id").alias("because_of"),
+        (-F.col("best.confidence")).alias("confidence"), (-F.col("best.orders_both")).alias("orders_both"))
+    order = Window.partitionBy("customer_id").orderBy(*best_first, "product_id")
+    return fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "customer_id", "rank", "product_id", "because_of", "confidence", "orders_both")
+
+
 def shares_below(df: DataFrame, value: str, parts: int) -> Column:
     """1 to ``parts`` for each row: 1 + floor(parts * b / n), where b of the n rows have a strictly smaller ``value``.
 
@@ -124,3 +150,15 @@ SELECT customer_id, last_order, orders, sales, CAST(1 + 5 * a // n AS INTEGER) A
        CAST(1 + 5 * b // n AS INTEGER) AS frequency_score, CAST(1 + 5 * s // n AS INTEGER) AS sales_score
 FROM r
 """
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH pairs AS ({PRODUCTS_BOUGHT_TOGETHER_SQL}),
+h AS (SELECT DISTINCT customer_id, product_id FROM order_lines WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+o AS (SELECT h.customer_id, p.other_product_id AS product_id, p.product_id AS because_of, p.confidence, p.orders_both
+      FROM h JOIN pairs p USING (product_id)
+      WHERE NOT EXISTS (SELECT 1 FROM h b WHERE b.customer_id = h.customer_id AND b.product_id = p.other_product_id)
+      QUALIFY row_number() OVER (PARTITION BY h.customer_id, p.other_product_id
+                                 ORDER BY p.confidence DESC, p.orders_both DESC, p.product_id) = 1)
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS rank, product_id, because_of, confidence, orders_both
+FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY confidence DESC, orders_both DESC, product_id) QUALIFY row_number() OVER w <= 5
+"""

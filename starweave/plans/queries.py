@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starweave.operators import calendar as C
 from starweave.operators import hierarchy as H
-from starweave.operators import backlog, marts, mining, normalize, relabel, reports
+from starweave.operators import backlog, marts, mining, normalize, relabel, repair, reports, restatements
 from starweave.operators import profiling as P
 from starweave.operators import star as S
 from starweave.operators import versioning as V
@@ -440,6 +440,19 @@ def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.customer_value_scores(L.landing_lines(spark, tables_dir))
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mining.product_recommendations(L.landing_lines(spark, tables_dir))
+
+
+def late_feed_label_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.repaired_rows(L.read_table(spark, tables_dir, "late_feed"), L.landing_lines(spark, tables_dir))
+
+
+def sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restatements.sales_restatements(
+        L.landing_lines(spark, tables_dir), *[L.read_table(spark, tables_dir, name) for name in ("late_lines", "retractions")])
+
+
 def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.customer_retention(L.landing_lines(spark, tables_dir))
 
