@@ -21,6 +21,7 @@ from starweave.operators import marts, normalize
 from starweave.operators import relabel as R
 from starweave.operators import star as S
 from starweave.operators import versioning as V
+from starweave.operators.repair import LATE_FEED_LABEL_REPAIR_SQL, repair_labels
 from starweave.plans.storage import TableStore
 from starweave.schema import DEFAULT_AS_OF, LANDING_COLUMNS
 from starweave.sources import landing as L
@@ -141,9 +142,14 @@ def apply_changes(store: TableStore, versions: str, updates: DataFrame, change)
     return _step(store, versions, store.tag(f"{versions}_changes"), lambda: change(first, every))
 
 
-def change_labels(store: TableStore, customer_updates: DataFrame, product_updates: DataFrame) -> DataFrame:
+def change_labels(
+    store: TableStore, customer_updates: DataFrame, product_updates: DataFrame, merged: DataFrame | None = None, retracted: str | None = None
+) -> DataFrame:
     """Apply customer and product changes to the stored versions, the fact and the marts.
 
+    The fact holds the stored landing lines or, if given, the lines ``merged``, without the
+    orders of the stored table ``retracted``.
+
     Needs the stored landing and first versions. Product changes without an id or a name
     are set aside. Every table carries a tag made of the lines and all changes so far, so
     a run that stopped goes on where it was, and a second run publishes nothing.
@@ -153,15 +159,44 @@ def change_labels(store: TableStore, customer_updates: DataFrame, product_update
     apply_changes(store, "customer_personal_info_periodic", customer_updates, V.scd2_customer_change)
     apply_changes(store, "product_description_periodic", good, V.scd2_product_change)
     changes = [f"{name}_periodic_changes" for name in ("customer_personal_info", "product_description")]
-    tag = build_tag(store.read("landing"), *[store.tag(name) for name in changes])
-    lines = _step(store, "relabelled_lines", tag, lambda: R.relabelled(store.read("landing"), *[store.read(name) for name in changes]), key=["row_id"])
+    source = store.read("landing") if merged is None else merged
+    tag = build_tag(source, *[store.tag(name) for name in changes])
+    lines = _step(store, "relabelled_lines", tag, lambda: R.relabelled(source, *[store.read(name) for name in changes]), key=["row_id"])
     _step(store, "customer_personal_info", tag, lambda: normalize.extract_customers(lines), key=["customer_id"])
     build_trees(store, lines, tag)
-    fact = build_fact(store, lines, tag)
-    refresh_all_marts(store, tag)
+    fact_tag = f"{tag}-{store.tag(retracted)}" if retracted else tag
+    fact = build_fact(store, lines, fact_tag, store.read(retracted) if retracted else None)
+    refresh_all_marts(store, fact_tag)
     return fact
 
 
+def nightly_update(
+    store: TableStore, late_lines: DataFrame, late_feed: DataFrame, retractions: DataFrame,
+    customer_updates: DataFrame, product_updates: DataFrame, order_updates: DataFrame,
+) -> DataFrame:
+    """Bring everything that has arrived into the stored warehouse; returns the fact.
+
+    Needs the stored landing lines, addresses and first versions. Branch lines get the labels that
+    the landing lines tell, failing late lines are set aside, and the others are merged. Then come
+    the changes of orders, customers and products, and the fact without retracted orders.
+
+    Everything received is kept, each row once, and the landing lines stay as they were loaded. So
+    the tables follow from all that has arrived, however it was spread over the nights. A
+    run that stopped goes on where it was, and a second run publishes nothing. The fact
+    appears in one commit: no reader sees a retracted order come back.
+    """
+    landing = store.read("landing")
+    late, feed = _gathered(store, "late_lines_received", late_lines), _gathered(store, "late_feed_received", late_feed)
+    repaired = repair_labels(feed, landing).drop("place_candidates", "product_candidates")
+    good, bad = L.split_late_lines(late, repaired)
+    tag = build_tag(landing, store.tag("late_lines_received"), store.tag("late_feed_received"))
+    _step(store, "late_lines_quarantine", tag, lambda: bad)
+    merged = _step(store, "merged_lines", tag, lambda: L.merge_late_lines(landing, good), key=["row_id"])
+    apply_changes(store, "product_orders_periodic", order_updates, lambda first, every: V.scd2_order_change(first, every, store.read("shipment_address")))
+    _gathered(store, "retractions_received", retractions)
+    return change_labels(store, customer_updates, product_updates, merged, "retractions_received")
+
+
 # ---------------------------------------------------------------- hierarchies and calendar
 
 def build_trees(store: TableStore, lines: DataFrame, tag: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -232,12 +267,18 @@ def check_fact(fact: DataFrame, landing: DataFrame) -> None:
         raise FactCheckFailed(f"fact rows {f['n']} / lines {g['n']}, sales {f['s']} / {g['s']}")
 
 
-def build_fact(store: TableStore, landing: DataFrame, tag: str | None = None) -> DataFrame:
-    """Publish the wide fact from stored lines, hierarchies and customers, after checking it."""
+def build_fact(store: TableStore, landing: DataFrame, tag: str | None = None, retracted: DataFrame | None = None) -> DataFrame:
+    """Publish the wide fact from stored lines, hierarchies and customers, after checking it.
+
+    Lines of ``retracted`` orders are left out; the others keep the numbers they have with them.
+    """
     if tag is not None and store.tag("fact_orders") == tag:
         return store.read("fact_orders")
     keyed = S.line_keys(landing, store.read("geo_edges"), store.read("product_edges"))
     fact = S.fact_orders(keyed, store.read("customer_personal_info"))
+    if retracted is not None:
+        gone = retracted.select("order_id").distinct()
+        fact, landing = (df.join(gone, "order_id", "left_anti").select(*df.columns) for df in (fact, landing))
     return store.publish("fact_orders", fact, key=["row_id"], tag=tag, check=lambda written: check_fact(written, landing))
 
 
@@ -406,3 +447,21 @@ NORMALIZE_WAREHOUSE_SQL = _JOB_SQL["normalize"]
 INITIAL_VERSIONS_SQL = _JOB_SQL["versions"]
 CALENDAR_BUILD_SQL = _JOB_SQL["calendar"]
 STAR_BUILD_SQL = _JOB_SQL["star"]
+
+
+def _nightly_sql() -> str:
+    """The relabelled fact over the merged lines, without retracted orders."""
+    labels = ["city", "state", "country", "market", "category", "sub_category"]
+    filled = ", ".join(f"coalesce(f.{c}, x.{c}) AS {c}" for c in labels)
+    fact = R.DIMENSION_CHANGES_REFRESH_CYCLE_SQL.replace("FROM order_lines l LEFT JOIN", "FROM merged l LEFT JOIN")
+    return f"""
+WITH fixed AS ({LATE_FEED_LABEL_REPAIR_SQL}),
+late AS (SELECT * FROM late_lines UNION ALL BY NAME
+         SELECT f.* EXCLUDE (feed_id) REPLACE ({filled}) FROM late_feed f LEFT JOIN fixed x ON f.feed_id = x.feed_id),
+good AS (SELECT * FROM late WHERE {L.FAILED_CHECKS_SQL} IS NOT TRUE),
+merged AS ({L.LATE_LINES_UPSERT_SQL.replace("FROM late_lines", "FROM good")})
+SELECT * FROM ({fact}) WHERE order_id NOT IN (SELECT order_id FROM retractions WHERE order_id IS NOT NULL)
+"""
+
+
+NIGHTLY_UPDATE_SQL = _nightly_sql()

@@ -568,6 +568,18 @@ def dimension_changes_refresh_cycle(spark: SparkSession, tables_dir: str) -> Dat
     return J.change_labels(store, w.table("customer_updates"), w.table("product_updates"))
 
 
+def warehouse_nightly_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stored warehouse with its first versions, then one run over everything that arrived since the load."""
+    from starweave.plans import jobs as J
+
+    store, w = _store(spark, "nightly"), Warehouse(spark, tables_dir)
+    J.store_landing(store, w.lines)
+    J.normalize_warehouse(spark, store, store.read("landing"))
+    J.initial_versions(spark, store, store.read("landing"), w.as_of)
+    feeds = ("late_lines", "late_feed", "retractions", "customer_updates", "product_updates", "order_updates")
+    return J.nightly_update(store, *[w.table(name) for name in feeds])
+
+
 def fact_retract_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starweave.plans import jobs as J
 

@@ -164,7 +164,7 @@ def merge_late_lines(landing: DataFrame, late: DataFrame) -> DataFrame:
 
 
 # Equivalent DuckDB SQL over views ``order_lines`` and ``late_lines``.
-_CHECKS_SQL = """
+FAILED_CHECKS_SQL = """
   (row_id IS NULL OR order_id IS NULL OR order_date IS NULL OR customer_id IS NULL OR product_id IS NULL
    OR length(customer_id) > 20 OR length(coalesce(nullif(postal_code, ''), 'N/A')) > 20 OR length(segment) > 200
    OR length(order_id) > 255 OR length(ship_mode) > 255 OR length(customer_name) > 255 OR length(city) > 255
@@ -190,7 +190,7 @@ SELECT row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer
        coalesce(nullif(postal_code, ''), 'N/A') AS postal_code, city, state, country, market, product_id,
        category, sub_category, product_name, sales, quantity, discount, profit,
        CAST(round(shipping_cost, 2) AS DECIMAL(10,2)) AS shipping_cost, order_priority
-FROM order_lines WHERE {_CHECKS_SQL} IS NOT TRUE
+FROM order_lines WHERE {FAILED_CHECKS_SQL} IS NOT TRUE
 """
 
 LATE_LINES_APPEND_SQL = """

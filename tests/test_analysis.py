@@ -14,6 +14,7 @@ from starweave.operators import normalize
 from starweave.operators import versioning as V
 from starweave.schema import DEFAULT_AS_OF
 from starweave.sources import landing as L
+from tests.conftest import assert_same, duck
 
 
 def test_pairs_need_enough_orders(spark):
@@ -77,3 +78,20 @@ def test_label_changes_apply_once_and_in_any_order(spark, sf001):
     for t in tables[:2] + tables[3:]:
         a, b = once.read(t), parts.read(t)
         assert a.exceptAll(b).count() == b.exceptAll(a).count() == 0, t
+
+
+def test_two_nights_give_what_one_gives_and_a_rerun_nothing(spark, sf001):
+    store = TableStore(spark, new_work_dir(spark, "nights"))
+    landing = jobs.store_landing(store, L.landing_lines(spark, sf001))
+    jobs.normalize_warehouse(spark, store, landing)
+    jobs.initial_versions(spark, store, landing)
+    feeds = {"late_lines": "arrived_at", "late_feed": "arrived_at", "retractions": "requested_at",
+             "customer_updates": "changed_at", "product_updates": "changed_at", "order_updates": "changed_at"}
+    rows = {name: L.read_table(spark, sf001, name) for name in feeds}
+    jobs.nightly_update(store, *[rows[name].where(f"{at} >= '2017-02-10'") for name, at in feeds.items()])
+    fact = jobs.nightly_update(store, *[rows[name].where(f"{at} < '2017-02-10'") for name, at in feeds.items()])
+    assert_same(fact, duck(sf001), jobs.NIGHTLY_UPDATE_SQL)
+    tables = ["late_lines_quarantine", "merged_lines", *jobs.VERSION_TABLES, "fact_orders", *jobs.MART_NAMES.values()]
+    before = {t: store.latest(t) for t in tables}
+    jobs.nightly_update(store, *rows.values())
+    assert {t: store.latest(t) for t in tables} == before
