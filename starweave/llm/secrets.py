@@ -7,6 +7,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,10 @@ KINDS = {
 # A generic value mixes all of these.
 MIXED = [re.compile(p) for p in ("[0-9]", "[A-Z]", "[a-z]")]
 EXAMPLE_OWNERS = 3
+TEXTS_AT_ONCE = 256
 _SPAN = "kind string, rank int, start int, end int, value_start int, value string"
+FOUND = pa.schema([("doc_id", pa.int64()), ("repository", pa.string()), ("owner", pa.string()), ("kind", pa.string()), ("rank", pa.int32()),
+                   ("start", pa.int32()), ("end", pa.int32()), ("value_start", pa.int32()), ("value", pa.string())])
 
 
 def spans_in(text: str) -> Iterator[tuple]:
@@ -45,14 +49,17 @@ def spans_in(text: str) -> Iterator[tuple]:
 def candidates(docs: DataFrame, doc_id: str, text: str, repository: str, owner: str) -> DataFrame:
     """One row for each possible secret; the value itself leaves the task only as a hash."""
 
-    def scan(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            rows = [(d, r, o, *s) for d, t, r, o in part.itertuples(index=False, name=None) if t for s in spans_in(t)]
-            yield pd.DataFrame(rows, columns=["doc_id", "repository", "owner", "kind", "rank", "start", "end", "value_start", "value"])
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                places = zip(*[c.to_pylist() for c in batch.slice(i, TEXTS_AT_ONCE).columns])
+                rows = [(d, r, o, *s) for d, t, r, o in places if t for s in spans_in(t)]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), FOUND)], schema=FOUND)
 
     place = [F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"),
              F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner")]
-    found = docs.select(*place).mapInPandas(scan, "doc_id long, repository string, owner string, " + _SPAN)
+    found = docs.select(*place).mapInArrow(scan, "doc_id long, repository string, owner string, " + _SPAN)
     return found.withColumn("value", F.xxhash64("value"))
 
 
@@ -75,7 +82,10 @@ def find_secrets(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
 
 
 def redact(docs: DataFrame, secrets: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with each secret's value replaced by ``<secret>``, or by ``<example>`` where it is a copied example."""
+    """``docs`` with each secret's value replaced by ``<secret>``, or by ``<example>`` where it is a copied example.
+
+    Only texts that hold a secret are sent to Python; the others stay where they are.
+    """
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -92,4 +102,6 @@ def redact(docs: DataFrame, secrets: DataFrame, *, doc_id: str = "doc_id", text:
         return pd.Series([one(t, f) for t, f in zip(texts, spans)], dtype=object)
 
     marks = secrets.groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_list(F.struct("value_start", "end", "live")).alias("__spans"))
-    return docs.join(marks, F.col(doc_id) == F.col("__doc"), "left").withColumn(text, masked(text, "__spans")).select(*docs.columns)
+    marked = docs.join(marks, F.col(doc_id) == F.col("__doc"), "left")
+    held = F.when(F.col("__spans").isNotNull(), F.col(text))
+    return marked.withColumn(text, F.when(F.col("__spans").isNull(), F.col(text)).otherwise(masked(held, "__spans"))).select(*docs.columns)

@@ -3,11 +3,13 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starweave.llm import byte_pairs, mixing, quality, repeats, secrets, sharding, simhash, toxicity
@@ -174,3 +176,12 @@ def test_classifiers_on_held_out_texts(spark, score, good, bad):
     assert len(found) == 402 and all(0 <= s <= 1 for s in found.values())
     right = [(found[i] >= 0.5) == ((i % 4 == 0) == (name == "toxic")) for i in range(400)]
     assert np.mean(right) > 0.95
+
+
+def test_only_texts_with_secrets_are_sent_to_python(spark):
+    # Credentials made up for the test.
+    docs = spark.createDataFrame([(1, "password: hunter22 end", "r", "o"), (2, "nothing here", "r", "o"), (3, None, "r", "o")], "doc_id long, text string, repository string, owner string")
+    clean = secrets.redact(docs, secrets.find_secrets(docs))
+    assert {r.doc_id: r.text for r in clean.collect()} == {1: "password: <secret> end", 2: "nothing here", 3: None}
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"masked\(CASE WHEN isnotnull\(__spans#\d+\) THEN text#\d+ END", plan)
