@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import copy
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.common import ragged, text_bytes, training_documents
+from starweave.llm.common import held_out, ragged, text_bytes, training_documents
 
 WORD_ROWS, STEM_ROWS, DIM = 1 << 18, 1 << 14, 8
 WIDTHS, FILTERS = (1, 2, 3), 8
@@ -15,6 +18,7 @@ STEM_BYTES = 4
 BLANKED = 0.4
 BYTES_AT_ONCE = 1 << 19
 TEXTS_AT_ONCE = 256
+LEARN_AT_ONCE = 2048
 CONTEXT = max(WIDTHS) - 1
 MIX = np.random.default_rng(9).integers(1, 2**63, 256).astype(np.uint64) | np.uint64(1)
 PLACE = np.random.default_rng(10).integers(1, 2**63, 64).astype(np.uint64) | np.uint64(1)
@@ -67,6 +71,12 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
+def texts_apart(texts: pa.Array) -> list[np.ndarray]:
+    """The rows of ``tokens``, one array for each text."""
+    x, first = tokens(texts)
+    return [x[i:j] for i, j in zip(first, np.append(first[1:], len(x)))]
+
+
 class ConvolutionModel:
     """Word rows and stem rows, one filter bank for each width, and a logistic output over the pooled maxima."""
 
@@ -79,6 +89,19 @@ class ConvolutionModel:
         self.filters = [r.normal(0, 0.4, (w, 3 * DIM, FILTERS)).astype(np.float32) for w in WIDTHS]
         self.bias = np.zeros((len(WIDTHS), FILTERS), np.float32)
         self.out, self.base = np.full(len(WIDTHS) * FILTERS, 0.2, np.float32) * r.choice([-1, 1], len(WIDTHS) * FILTERS).astype(np.float32), np.float32(0)
+        self.sums: dict[str, np.ndarray] = {}
+
+    def parameters(self) -> np.ndarray:
+        """All parameters as rows of ``DIM`` values."""
+        base = np.zeros((1, DIM), np.float32)
+        base[0, 0] = self.base
+        return np.concatenate([self.words, self.stems, *[f.reshape(-1, DIM) for f in self.filters], self.bias, self.out.reshape(-1, DIM), base])
+
+    def set_parameters(self, rows: np.ndarray) -> None:
+        sizes = [len(self.words), len(self.stems), *[f.size // DIM for f in self.filters], len(self.bias), len(self.out) // DIM]
+        self.words, self.stems, *filters, self.bias, out, base = np.split(rows.astype(np.float32), np.cumsum(sizes))
+        self.filters = [f.reshape(old.shape) for f, old in zip(filters, self.filters)]
+        self.out, self.base = out.reshape(-1), base[0, 0]
 
     def embed(self, ids: np.ndarray) -> np.ndarray:
         return np.concatenate([self.words[ids[:, 0]], self.words[ids[:, 1]], self.stems[ids[:, 2]]], 1)
@@ -107,18 +130,20 @@ class ConvolutionModel:
         return 1 / (1 + np.exp(-np.clip((pooled @ self.out + self.base).astype(float), -30, 30)))
 
 
-def fit(bags: list[np.ndarray], labels: np.ndarray, passes: int = 8, least: int = 40_000, batch: int = 32, rate: float = 0.05) -> ConvolutionModel:
+def fit(bags: list[np.ndarray], labels: np.ndarray, passes: int = 8, least: int = 40_000, batch: int = 32, rate: float = 0.05,
+        model: ConvolutionModel | None = None) -> ConvolutionModel:
     """Adagrad on the log loss, over ``passes`` passes and ``least`` documents at least.
 
     Each filter learns from the one place of a text where it responds most.
     Words of fewer than three texts are blank, and each pass blanks some others,
-    so that a small sample teaches telling words and not single texts.
+    so that a small sample teaches telling words and not single texts. A given
+    ``model`` learns on from where it is.
     """
     spread = np.bincount(np.concatenate([np.unique(b[:, :2]) for b in bags]) + 1, minlength=WORD_ROWS + 1)
     bags = [np.where((spread[b[:, :1] + 1] >= 3) & (spread[b[:, 1:2] + 1] >= 3), b, -1) for b in bags]
-    m = ConvolutionModel()
+    m = model or ConvolutionModel()
     r = np.random.default_rng(8)
-    sums: dict[str, np.ndarray] = {}
+    sums = m.sums
 
     def move(name: str, at, value: np.ndarray, g: np.ndarray) -> None:
         s = sums.setdefault(name, np.full(value.shape, 1e-3, np.float32))
@@ -170,48 +195,81 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, passes: int = 8, least: int
     return m
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, fallback: float) -> float:
-    """The score that best separates the labels, halfway between its neighbours; ``fallback`` below ten of one label."""
-    if min(sum(labels == 0), sum(labels == 1)) < 10:
+def learn_from_all(model: ConvolutionModel, known: DataFrame) -> ConvolutionModel:
+    """``model`` after one more pass over all rows (``label``, ``text``) of ``known``.
+
+    Each task learns on from the same model with its own rows. A parameter then moves by the
+    mean of the tasks that moved it, weighted by their documents, so the result that is
+    gathered is as large as the model, whatever the number of documents.
+    """
+    start = known.sparkSession.sparkContext.broadcast(model)
+    values = [f"d{i}" for i in range(DIM)]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m, n = copy.deepcopy(start.value), 0
+        for b in batches:
+            for i in range(0, len(b), LEARN_AT_ONCE):
+                part = b.slice(i, LEARN_AT_ONCE)
+                fit(texts_apart(part.column("text")), part.column("label").to_numpy(zero_copy_only=False).astype(float), passes=1, least=0, model=m)
+                n += len(part)
+        moved = m.parameters() - start.value.parameters()
+        at = np.flatnonzero(moved.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(np.full(len(at), n)), *[pa.array(moved[at, i]) for i in range(DIM)]],
+                                         ["parameter", "documents", *values])
+
+    moves = known.select("label", "text").mapInArrow(learn, "parameter int, documents long, " + ", ".join(f"{v} float" for v in values))
+    mean = moves.groupBy("parameter").agg(*[(F.sum(F.col(v) * F.col("documents")) / F.sum("documents")).alias(v) for v in values]).toArrow()
+    rows = model.parameters().astype(float)
+    rows[mean.column("parameter").to_numpy()] += np.stack([mean.column(v).to_numpy() for v in values], 1)
+    learned = copy.deepcopy(model)
+    learned.set_parameters(rows)
+    return learned
+
+
+def calibrate(scores: np.ndarray, labels: np.ndarray, fallback: float, counts: np.ndarray | None = None) -> float:
+    """The score that best separates the labels, halfway between its neighbours; ``fallback`` below ten of one label.
+
+    ``counts`` tells how many documents each pair of score and label stands for.
+    """
+    counts = np.ones(len(scores)) if counts is None else counts.astype(float)
+    if min(counts[labels == 0].sum(), counts[labels == 1].sum()) < 10:
         return fallback
-    order = np.argsort(scores)
-    s, y = scores[order], labels[order]
-    wrong = np.concatenate([[0], np.cumsum(y)]) + np.concatenate([np.cumsum((1 - y)[::-1])[::-1], [0]])
+    order = np.argsort(scores, kind="stable")
+    s, y, n = scores[order], labels[order], counts[order]
+    wrong = np.concatenate([[0], np.cumsum(y * n)]) + np.concatenate([np.cumsum(((1 - y) * n)[::-1])[::-1], [0]])
+    wrong[1:-1][s[1:] == s[:-1]] = np.inf  # no threshold parts equal scores
     edges = np.concatenate([[0], (s[1:] + s[:-1]) / 2, [1]])
     best = np.flatnonzero(wrong == wrong.min())
     return float(edges[best[np.argmin(abs(edges[best] - fallback))]])
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, *, label: str = "toxic", doc_id: str = "doc_id", text: str = "text",
-                    lang: str = "lang", most_per_label: int = 2500, threshold: float = 0.7) -> DataFrame:
+                    lang: str = "lang", first_per_label: int = 2500, threshold: float = 0.7) -> DataFrame:
     """``docs`` with ``score``, ``threshold`` and ``toxic``, which replace older columns of these names.
 
-    The score depends on the text alone. ``toxic`` compares it with the threshold
-    of the document's language, calibrated on a quarter of the labelled documents
-    that the filters did not learn from; ``threshold`` serves languages that have
-    too few. At most ``most_per_label`` documents of each label are used, and no
-    held-out ones. Null and empty texts get a score; without labels all scores are 0.
+    The score depends on the text alone. The filters learn from three quarters of all
+    labelled documents: many times from the first ``first_per_label`` of each label, which
+    gives all tasks one model to go on from, and then from every one of them. ``toxic``
+    compares the score with the threshold of the document's language, calibrated on the other
+    quarter; ``threshold`` serves languages that have too few. Held-out documents are
+    never used. Null and empty texts get a score; without labels all scores are 0.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
-    known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label"))
+    known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1) & ~held_out("doc_id"))
+    aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 3
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
-        x, first = tokens(texts)
-        return pa.array([x[i:j].tobytes() for i, j in zip(first, np.append(first[1:], len(x)))], pa.binary())
+        return pa.array([x.tobytes() for x in texts_apart(texts)], pa.binary())
 
-    sample = training_documents(rows, known, "label", "doc_id", {0: most_per_label, 1: most_per_label})
-    found = sample.select(F.col("__label").alias("label"), "lang", features("text").alias("x")).toArrow()
+    first = training_documents(rows, known.where(~aside), "label", "doc_id", {0: first_per_label, 1: first_per_label})
+    found = first.select(F.col("__label").alias("label"), features("text").alias("x")).toArrow()
     bags = [np.frombuffer(x, np.int32).reshape(-1, 3) for x in found.column("x").to_pylist()]
-    y, langs = np.array(found.column("label").to_pylist(), float), np.array([str(x) for x in found.column("lang").to_pylist()], object)
-    model, limits = None, {}
-    if bags:
-        aside = np.arange(len(bags)) % 4 == 3
-        model = fit([b for b, a in zip(bags, aside) if not a], y[~aside])
-        kept = [b for b, a in zip(bags, aside) if a]
-        sizes = np.array([len(b) for b in kept], np.int64)
-        s = model.scores(np.concatenate(kept), np.cumsum(sizes) - sizes) if kept else np.zeros(0)
-        limits = {k: calibrate(s[langs[aside] == k], y[aside][langs[aside] == k], threshold) for k in set(langs[aside])}
+    model = fit(bags, np.array(found.column("label").to_pylist(), float)) if bags else None
+    if model and known.where(~aside).groupBy("label").count().where(F.col("count") > first_per_label).count():
+        model = learn_from_all(model, rows.where(~held_out("doc_id") & ~aside).join(known, "doc_id"))
+    if model:
+        model.sums = {}
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
@@ -220,6 +278,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, *, label: str = "toxic",
         parts = [m.scores(*tokens(texts.slice(i, TEXTS_AT_ONCE))) if m else np.zeros(min(TEXTS_AT_ONCE, len(texts) - i)) for i in range(0, len(texts), TEXTS_AT_ONCE)]
         return pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
 
-    # One entry for each language of the labelled sample.
+    limits = {}
+    if model:
+        # Scores to four decimals: at most 20,002 rows for each language.
+        scored = rows.where(~held_out("doc_id") & aside).select("doc_id", "lang", F.round(score("text"), 4).alias("score"))
+        seen = scored.join(known, "doc_id").groupBy("lang", "score", "label").count().orderBy("score", "label").toPandas()
+        limits = {str(k): calibrate(g["score"].to_numpy(), g["label"].to_numpy(), threshold, g["count"].to_numpy()) for k, g in seen.groupby("lang", dropna=False)}
+
+    # One entry for each language of the labelled documents.
     limit = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]), F.coalesce(F.col(lang).cast("string"), F.lit("None"))), F.lit(threshold)) if limits else F.lit(threshold)
     return docs.withColumn("score", score(F.col(text))).withColumn("threshold", limit).withColumn("toxic", F.col("score") >= F.col("threshold"))

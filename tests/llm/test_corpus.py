@@ -185,3 +185,14 @@ def test_only_texts_with_secrets_are_sent_to_python(spark):
     assert {r.doc_id: r.text for r in clean.collect()} == {1: "password: <secret> end", 2: "nothing here", 3: None}
     plan = clean._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"masked\(CASE WHEN isnotnull\(__spans#\d+\) THEN text#\d+ END", plan)
+
+
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Insults made up for the test. The second one is only in documents that come after the first ten of each label.
+    ids = spark.range(4000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    place = F.row_number().over(Window.partitionBy("toxic", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1)).orderBy(F.xxhash64("doc_id")))
+    word = F.when(F.col("toxic") == 0, "friend").when(place <= 100, "blorgface").otherwise("snarkhead")
+    docs = stored(ids.select("doc_id", "toxic", F.concat(F.lit("hello you "), word, F.lit(" of the house")).alias("text"), F.lit("en").alias("lang")), "insults")
+    scored = toxicity.toxicity_scores(docs.drop("toxic"), docs.select("doc_id", "toxic"), first_per_label=10)
+    means = {r.word: r.score for r in scored.groupBy(F.split("text", " ")[2].alias("word")).agg(F.avg("score").alias("score")).collect()}
+    assert means["friend"] < 0.3 and means["blorgface"] > 0.7 and means["snarkhead"] > 0.7
