@@ -81,6 +81,15 @@ def test_empty_feed_and_groups_without_sales(spark):
     assert feeds.collect_feed(store, "log", feeds.stream_table(spark, f"{work}/feed"), f"{work}/b").count() == 0
 
 
+def test_small_files_share_a_batch(spark):
+    work = new_work_dir(spark, "files")
+    store = TableStore(spark, f"{work}/store")
+    for i in range(4):
+        _late(spark, 1, [_geo(i, "c", "S")]).coalesce(1).write.mode("append").parquet(f"{work}/feed")
+    feeds.live_report(store, _lines(spark, [_geo(9, "c", "S")]), feeds.stream_table(spark, f"{work}/feed"), f"{work}/a", "mart", feeds.mean_sales_by_month)
+    assert len(BatchLog(spark, f"{store.root}/mart-late").batches()) == 1
+
+
 def test_log_joins_small_batches(spark):
     log = BatchLog(spark, new_work_dir(spark, "log"), compact_after=3)
     for i in range(8):
