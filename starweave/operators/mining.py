@@ -47,21 +47,27 @@ def product_recommendations(lines: DataFrame, k: int = 5, min_orders: int = 2) -
     a customer with m products needs only the first k + m: at most m of them are bought
     already, and the other k come before any later partner. So no join result holds
     every partner of every product bought.
+
+    One number orders all pairs. It decides between a candidate's pairs and between a
+    customer's candidates, so offers are rows of three numbers, reduced by a plain minimum.
     """
     pairs = products_bought_together(lines, min_orders).select("product_id", "other_product_id", "confidence", "orders_both")
-    best_first = [F.desc("confidence"), F.desc("orders_both")]
-    ranked = stored(pairs.withColumn("place", F.row_number().over(Window.partitionBy("product_id").orderBy(*best_first, "other_product_id"))), "partners")
-    bought = stored(lines.select("customer_id", "product_id").where("customer_id is not null and product_id is not null").distinct(), "bought")
-    held = bought.groupBy("customer_id").agg(F.count("*").alias("held"))
-    offers = bought.join(held, "customer_id").join(ranked, "product_id").where(F.col("place") <= F.col("held") + k)
-    best = offers.groupBy("customer_id", "other_product_id").agg(F.min(F.struct(
-        (-F.col("confidence")).alias("confidence"), (-F.col("orders_both")).alias("orders_both"), "product_id")).alias("best"))
-    fresh = best.join(bought.withColumnRenamed("product_id", "other_product_id"), ["customer_id", "other_product_id"], "left_anti").select(
-        "customer_id", F.col("other_product_id").alias("product_id"), F.col("best.product_id").alias("because_of"),
-        (-F.col("best.confidence")).alias("confidence"), (-F.col("best.orders_both")).alias("orders_both"))
-    order = Window.partitionBy("customer_id").orderBy(*best_first, "product_id")
-    return fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "customer_id", "rank", "product_id", "because_of", "confidence", "orders_both")
+    order = pairs.withColumns({"__confidence": -F.col("confidence"), "__orders": -F.col("orders_both")})
+    pairs = stored(sequence_number(order, ["__confidence", "__orders", "other_product_id", "product_id"], "pair").drop("__confidence", "__orders"), "pairs")
+    # Every product of a pair is also the other one of the reversed pair.
+    products = stored(pairs.groupBy(F.col("other_product_id").alias("product_id")).agg(F.min("pair").alias("product")), "paired-products")
+    partners = stored(pairs.join(products, "product_id").join(products.select(F.col("product_id").alias("other_product_id"), F.col("product").alias("other")), "other_product_id").select(
+        "product", "other", "pair", F.row_number().over(Window.partitionBy("product").orderBy("pair")).alias("place")), "partners")
+    bought = stored(lines.select("customer_id", "product_id").where("customer_id is not null and product_id is not null").distinct().join(
+        products, "product_id").select("customer_id", "product"), "bought")
+    customers = stored(sequence_number(bought.groupBy("customer_id").agg(F.count("*").alias("held")), ["customer_id"], "customer"), "customers")
+    held = stored(bought.join(customers, "customer_id").select("customer", "product", "held"), "held-products")
+    offers = held.join(partners, "product").where(F.col("place") <= F.col("held") + k)
+    best = offers.groupBy("customer", "other").agg(F.min("pair").alias("pair"))
+    fresh = best.join(held.select("customer", F.col("product").alias("other")), ["customer", "other"], "left_anti")
+    first = fresh.select("customer", "pair", F.row_number().over(Window.partitionBy("customer").orderBy("pair")).alias("rank")).where(F.col("rank") <= k)
+    return first.join(customers, "customer").join(pairs, "pair").select(
+        "customer_id", "rank", F.col("other_product_id").alias("product_id"), F.col("product_id").alias("because_of"), "confidence", "orders_both")
 
 
 def shares_below(df: DataFrame, value: str, parts: int) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starweave.functions import keys
 from starweave.operators import hierarchy as H
+from starweave.operators import mining
 from starweave.operators import star as S
 from starweave.sources import landing as L
 from tests.test_operators import _geo, _lines
@@ -36,3 +37,12 @@ def test_only_lines_with_several_versions_are_compared(spark, monkeypatch):
     merged = L.merge_late_lines(lines, late)
     assert sorted((r.row_id, r.city) for r in merged.collect()) == [(1, "c"), (2, "d"), (3, "c"), (4, "c")]
     assert sorted(r.row_id for r in seen[-1].collect()) == [2, 3]
+
+
+def test_recommendations_are_reduced_without_sorting_the_offers(spark, capsys):
+    # Orders made up for the test: everyone buys a and b together, and customer 9 only a.
+    rows = [(f"o{i}", f"c{i}", p) for i in range(3) for p in "ab"] + [("o9", "c9", "a")]
+    found = mining.product_recommendations(spark.createDataFrame(rows, "order_id string, customer_id string, product_id string"))
+    assert [tuple(r) for r in found.collect()] == [("c9", 1, "b", "a", 0.75, 3)]
+    found.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
