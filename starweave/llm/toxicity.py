@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.llm.common import held_out, ragged, text_bytes, training_documents
+from starweave.session import stored
 
 WORD_ROWS, STEM_ROWS, DIM = 1 << 18, 1 << 14, 8
 WIDTHS, FILTERS = (1, 2, 3), 8
@@ -256,6 +257,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, *, label: str = "toxic",
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1) & ~held_out("doc_id"))
+    # Once stored, the labels' size is known: they go to the texts while they fit a broadcast.
+    known = stored(known, "known-labels")
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 3
 
     @F.arrow_udf("binary")
@@ -267,7 +270,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, *, label: str = "toxic",
     bags = [np.frombuffer(x, np.int32).reshape(-1, 3) for x in found.column("x").to_pylist()]
     model = fit(bags, np.array(found.column("label").to_pylist(), float)) if bags else None
     if model and known.where(~aside).groupBy("label").count().where(F.col("count") > first_per_label).count():
-        model = learn_from_all(model, rows.where(~held_out("doc_id") & ~aside).join(known, "doc_id"))
+        # Only labelled texts move, so that every task learns from a mix of them, however the table is sorted.
+        model = learn_from_all(model, rows.where(~held_out("doc_id") & ~aside).join(known, "doc_id").repartition("doc_id"))
     if model:
         model.sums = {}
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -5,9 +5,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starweave.functions import keys
+from starweave.llm import toxicity
 from starweave.operators import hierarchy as H
 from starweave.operators import mining
 from starweave.operators import star as S
+from starweave.session import stored
 from starweave.sources import landing as L
 from tests.test_operators import _geo, _lines
 
@@ -46,3 +48,17 @@ def test_recommendations_are_reduced_without_sorting_the_offers(spark, capsys):
     assert [tuple(r) for r in found.collect()] == [("c9", 1, "b", "a", 0.75, 3)]
     found.explain()
     assert "SortAggregate" not in capsys.readouterr().out
+
+
+def test_texts_stay_in_place_while_labels_find_them(spark, monkeypatch, capsys):
+    # Texts made up for the test.
+    docs = stored(spark.range(200).select(F.col("id").alias("doc_id"), F.lit("hello you friend").alias("text"), F.lit("en").alias("lang")), "greetings")
+    # A table whose size Spark doesn't know beforehand.
+    labels = spark.createDataFrame(spark.sparkContext.parallelize([(i, i % 2) for i in range(100)]), "doc_id long, toxic int")
+    seen = []
+    monkeypatch.setattr(toxicity, "learn_from_all", lambda model, known: seen.append(known) or model)
+    toxicity.toxicity_scores(docs, labels, first_per_label=5)
+    assert 0 < seen[0].count() < 100
+    seen[0].explain()
+    # The labels, on the right, are what is sent.
+    assert "BuildRight" in capsys.readouterr().out
