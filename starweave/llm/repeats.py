@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from starweave.llm.chunks import packed, packed_schema, pieces, placed, unpacked
 from starweave.llm.common import ragged, text_bytes
-from starweave.session import stored
 
 CHUNK_BYTES = 16 << 20
 BYTES_AT_ONCE = 1 << 21
@@ -154,13 +153,14 @@ def remove_repeats(docs: DataFrame, *, width: int = 20, doc_id: str = "doc_id",
         later = np.zeros(len(node), bool)
         later[order[1:]] = (node[order[1:]] == node[order[:-1]]) & (check[order[1:]] == check[order[:-1]])
         first = np.flatnonzero(~later)
-        # Later ones are settled: neighbouring windows make one row without a node.
+        # Later ones are settled: neighbouring windows make one row with a negative count, and a code that only spreads them.
         done = np.sort(found.column("at").to_numpy()[later])
         cut = np.flatnonzero(np.concatenate([[True], done[1:] != done[:-1] + 1])) if len(done) else np.zeros(0, np.int64)
         ahead = found.take(pa.array(first))
-        n = np.concatenate([np.ones(len(first), np.int64), np.diff(np.append(cut, len(done)))])
+        n = np.concatenate([np.ones(len(first), np.int64), -np.diff(np.append(cut, len(done)))])
+        spread = pa.array((done[cut].view(np.uint64) * STEP[0]).view(np.int64))
         return pa.table({
-            **{name: pa.concat_arrays([ahead.column(name).combine_chunks(), pa.nulls(len(cut), pa.int64())]) for name in ("node", "check")},
+            **{name: pa.concat_arrays([ahead.column(name).combine_chunks(), spread]) for name in ("node", "check")},
             "doc_id": pa.concat_arrays([ahead.column("doc_id").combine_chunks(), pa.nulls(len(cut), ahead.schema.field("doc_id").type)]),
             "chunk": np.full(len(n), chunk), "at": np.concatenate([ahead.column("at").to_numpy(), done[cut]]), "n": n.astype(np.int32)})
 
@@ -194,9 +194,10 @@ def remove_repeats(docs: DataFrame, *, width: int = 20, doc_id: str = "doc_id",
     every = rows.mapInArrow(prefixes, "prefix long, chunk long, again boolean")
     repeated = every.withColumn("n", F.count("*").over(Window.partitionBy("prefix"))).where("n > 1 or again").select("prefix", "chunk")
     documents = rows.mapInArrow(texts, packed_schema(rows))
-    found = stored(documents.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(
-        grow, f"node long, check long, doc_id {kind}, chunk long, at long, n int"), "repeated-suffixes")
+    found = documents.groupBy("chunk").cogroup(repeated.groupBy("chunk")).applyInArrow(
+        grow, f"node long, check long, doc_id {kind}, chunk long, at long, n int")
+    # Settled rows take the same way as the others, so that no window is written more than once.
     place = F.struct("doc_id", "chunk", "at")
-    ahead = found.where("node is not null").withColumn("first", F.min(place).over(Window.partitionBy("node", "check")))
-    removed = ahead.where(place != F.col("first")).select("chunk", "at", "n").union(found.where("node is null").select("chunk", "at", "n"))
+    first = F.min(F.when(F.col("n") > 0, place)).over(Window.partitionBy("node", "check"))
+    removed = found.withColumn("first", first).where((F.col("n") < 0) | (place != F.col("first"))).select("chunk", "at", F.abs("n").alias("n"))
     return documents.groupBy("chunk").cogroup(removed.groupBy("chunk")).applyInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, kept string")

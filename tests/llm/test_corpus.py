@@ -72,6 +72,14 @@ def test_repeated_windows_go(spark):
     assert repeats.remove_repeats(empty(spark)).count() == 0
 
 
+def test_repeated_windows_are_not_stored(spark, monkeypatch):
+    # Texts made up for the test: all have the same forty words.
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = stored(spark.range(6).select(F.col("id").alias("doc_id"), F.lit(text).alias("text")), "copies")
+    monkeypatch.setattr(repeats, "stored", lambda *_: 1 / 0, raising=False)
+    assert sorted(r.n_removed for r in repeats.remove_repeats(docs).collect()) == [0, 40, 40, 40, 40, 40]
+
+
 def test_long_words_that_differ_are_no_repeat(spark):
     rest = " ".join(f"w{i}" for i in range(19))
     one, other = "a" * (1 << 14), "b" * (1 << 14)
