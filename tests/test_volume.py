@@ -31,6 +31,22 @@ def test_lines_are_numbered_without_their_other_columns(spark, monkeypatch):
     assert len(seen) == 2 and not any({"sales", "customer_id"} & set(df.columns) for df in seen)
 
 
+def test_all_dimensions_are_numbered_in_one_sort(spark, monkeypatch):
+    # Lines made up for the test: one has no city, one no ship date.
+    lines = _lines(spark, [_geo(i, None if i == 2 else "c", "S") for i in (4, 1, 3, 2)])
+    lines = lines.withColumn("order_date", F.lit(dt.datetime(2016, 1, 2))).withColumn("ship_date", F.when(F.col("row_id") != 3, F.col("order_date")))
+    geo, prod = (H.tree_edges(H.tree_nodes(lines, t)) for t in (H.GEOGRAPHY, H.PRODUCT))
+    day = spark.createDataFrame([(dt.datetime(2016, 1, 2), "d", "M-1", 0)], "date_stamp timestamp, day_desc string, parent_id string, level int")
+    seen = _watch(monkeypatch, keys)
+    keyed = stored(S.line_keys(lines, geo, prod, numbers=S.dimension_numbers(lines, day)), "keyed")
+    tables = [S.dim_address(keyed), S.dim_date_role(keyed, day, "order_date", "O"), S.dim_date_role(keyed, day, "ship_date", "H")]
+    assert [[(r.line_id, r.mapping_id) for r in t.orderBy("line_id").collect()] for t in tables] == [
+        [(1, "TAdd-1"), (3, "TAdd-2"), (4, "TAdd-3")],
+        [(1, "O-1"), (2, "O-2"), (3, "O-3"), (4, "O-4")],
+        [(1, "H-1"), (2, "H-2"), (4, "H-3")]]
+    assert len(seen) == 1
+
+
 def test_only_lines_with_several_versions_are_compared(spark, monkeypatch):
     lines = _lines(spark, [_geo(i, "c", "S") for i in (1, 2, 3, 3)])
     # Corrections made up for the test: line 2 changes, line 4 is new.
