@@ -72,6 +72,10 @@ def _found(lines: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
     return lines.select("row_id", *on).join(lookup, on).drop(*on)
 
 
+# Lines that a task sorts at once when whole lines are joined: few enough to stay in memory.
+LINES_AT_ONCE = 250_000
+
+
 def line_keys(
     lines: DataFrame, geo_edges: DataFrame, product_edges: DataFrame, customers: DataFrame | None = None, numbers: DataFrame | None = None
 ) -> DataFrame:
@@ -83,7 +87,8 @@ def line_keys(
     Lines are looked up in the leaf tables by their label paths (exact text).  The
     leaf tables hold one row per node, so no line multiplies.  Numbers and lookups
     take narrow columns only and are joined on the line id, so whole lines are
-    shuffled once, however large the trees and the customer table are.
+    shuffled once, however large the trees and the customer table are.  That shuffle
+    has more partitions for more lines, so that none has to be sorted on disk.
     """
     geo = _leaf_lookup(
         geo_edges, GEO_COLUMNS,
@@ -95,7 +100,9 @@ def line_keys(
     )
     if numbers is None:
         numbers = sequence_number(lines.select("row_id"), ["row_id"], "line_number")
-    keyed = lines.join(numbers, "row_id")
+    parts = -(-numbers.count() // LINES_AT_ONCE)
+    few = parts <= int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = (lines if few else lines.repartition(parts, "row_id")).join(numbers, "row_id")
     found = [_found(lines, stored(geo, "cities"), GEO_COLUMNS), _found(lines, stored(prod, "products"), PRODUCT_COLUMNS)]
     if customers is not None:
         found.append(_found(lines, customers.select("customer_id", "first_name", "last_name", F.col("segment").alias("customer_segment")), ["customer_id"]))

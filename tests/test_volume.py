@@ -47,6 +47,19 @@ def test_all_dimensions_are_numbered_in_one_sort(spark, monkeypatch):
     assert len(seen) == 1
 
 
+def test_many_lines_are_keyed_in_more_partitions(spark, monkeypatch):
+    lines = stored(_lines(spark, [_geo(i, "c", "S") for i in range(40)]), "lines")
+    geo, prod = (H.tree_edges(H.tree_nodes(lines, t)) for t in (H.GEOGRAPHY, H.PRODUCT))
+    monkeypatch.setattr(S, "LINES_AT_ONCE", 2, raising=False)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        keyed = S.line_keys(lines, geo, prod)
+        assert keyed.count() == 40 and keyed.rdd.getNumPartitions() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
 def test_only_lines_with_several_versions_are_compared(spark, monkeypatch):
     lines = _lines(spark, [_geo(i, "c", "S") for i in (1, 2, 3, 3)])
     # Corrections made up for the test: line 2 changes, line 4 is new.
